@@ -104,9 +104,10 @@ UNPIVOT w ON guasto, manutenzione, maltempo, idrico, stradale, telecomunicazioni
 INTO NAME topic VALUE label
 """
 
-# html_to_text in DuckDB: the same regular expressions and entity order as the Spark expression.
+# html_to_text in DuckDB: the same regular expressions and entity order as the Spark expression;
+# only ASCII spaces are trimmed, since DuckDB's trim would also strip U+00A0.
 HTML_TEXT_SQL_EXPR = """
-trim(regexp_replace(
+regexp_replace(regexp_replace(
   replace(replace(replace(replace(replace(replace(replace(replace(
     regexp_replace(regexp_replace(regexp_replace(regexp_replace({col},
       '(?is)<script\\b[^>]*>.*?</script\\s*>', ' ', 'g'),
@@ -115,7 +116,7 @@ trim(regexp_replace(
       '<[^>]*>', ' ', 'g'),
     '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', chr(160)), '&copy;', chr(169)),
     '&middot;', chr(183)), '&amp;', '&'),
-  '[ \\t\\n\\r\\f\\x0B]+', ' ', 'g'))
+  '[ \\t\\n\\r\\f\\x0B]+', ' ', 'g'), '^ +| +$', '', 'g')
 """
 
 
