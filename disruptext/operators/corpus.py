@@ -62,6 +62,12 @@ def _labelled(texts: DataFrame, categories: DataFrame, infrastructures: DataFram
     return long.select(F.col("alert_id").alias("id"), "topic", "text", F.col("label").cast("boolean"))
 
 
+def dictionary_texts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
+    """alert_id, text: each alert's normalised document reduced to dictionary lemmas, if not empty."""
+    docs = token_documents(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
+    return docs.where(F.col("text") != "")
+
+
 def dictionary_corpus(
     alerts: DataFrame,
     entries: DataFrame,
@@ -73,8 +79,20 @@ def dictionary_corpus(
 
     Tokens outside the dictionary are dropped; alerts left with no token are left out.
     """
-    docs = token_documents(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
-    return _labelled(docs.where(F.col("text") != ""), categories, infrastructures, TOPICS)
+    return _labelled(dictionary_texts(alerts, entries, dictionary), categories, infrastructures, TOPICS)
+
+
+def dictionary_corpus_wide(
+    alerts: DataFrame,
+    entries: DataFrame,
+    categories: DataFrame,
+    infrastructures: DataFrame,
+    dictionary: Lexicon,
+) -> DataFrame:
+    """The main corpus with one boolean column per topic: id, text and seven flags."""
+    texts = dictionary_texts(alerts, entries, dictionary)
+    flagged = topic_flags(texts.select("alert_id", "text"), categories, infrastructures)
+    return flagged.withColumnRenamed("alert_id", "id")
 
 
 def min_words(corpus: DataFrame, n: int = 11) -> DataFrame:
@@ -99,13 +117,18 @@ def lemma_corpus(
     lemmas: Lexicon,
 ) -> DataFrame:
     """The open-vocabulary corpus: letters only, stop words removed, then every word lemmatised."""
+    return _labelled(lemma_texts(alerts, entries, stop_words, lemmas), categories, infrastructures, TOPICS)
+
+
+def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
+    """alert_id, text: letters only, stop words removed before lemmatising; empty texts left out."""
     docs = token_documents(
         alerts,
         entries,
         lambda c: letters_only(normalize_text(c)),
         [(stop_words, REMOVE), (lemmas, REPLACE)],
     )
-    return _labelled(docs.where(F.col("text") != ""), categories, infrastructures, TOPICS)
+    return docs.where(F.col("text") != "")
 
 
 def _body_and_title(alerts: DataFrame, body) -> DataFrame:

@@ -115,6 +115,37 @@ def token_documents(
     )
 
 
+def dictionary_coverage(alerts: DataFrame, entries: DataFrame, forms: Lexicon) -> DataFrame:
+    """alert_id, n_tokens, n_kept, coverage: how many normalised tokens are dictionary forms.
+
+    Counts add up, so each chunk is counted where it was grouped and only the per-chunk counts
+    meet per alert.
+    """
+    from disruptext.functions.text import normalize_text
+
+    ch = _chunks(pieces(alerts, entries, lambda c: normalize_text(c)))
+    tok = ch.select("alert_id", "kind", "chunk", F.explode_outer("items").alias("it")).select(
+        "alert_id", "kind", "chunk", F.explode_outer(split_words(F.col("it.piece"))).alias("tok")
+    )
+    lex = forms.df.select(F.col("_lex_token").alias("_form"))
+    lex = F.broadcast(lex) if forms.broadcast else lex
+    j = tok.join(lex, tok["tok"] == lex["_form"], "left")
+    per_chunk = j.groupBy("alert_id", "kind", "chunk").agg(
+        F.count("tok").alias("n_tokens"), F.count("_form").alias("n_kept")
+    )
+    per_alert = per_chunk.groupBy("alert_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_kept").alias("n_kept"),
+        F.bool_or(F.col("kind") == TITLE).alias("_present"),
+    ).where("_present")
+    return per_alert.select(
+        "alert_id",
+        F.col("n_tokens").cast("long"),
+        F.col("n_kept").cast("long"),
+        F.try_divide(F.col("n_kept"), F.col("n_tokens")).cast("double").alias("coverage"),
+    )
+
+
 def distinct_alerts(alerts: DataFrame, *cols: str) -> DataFrame:
     """One row per alert_id; rows repeating an alert_id are exact copies."""
     return alerts.select("alert_id", *cols).dropDuplicates(["alert_id"])
