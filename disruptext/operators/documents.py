@@ -89,32 +89,50 @@ def assemble_documents(alerts: DataFrame, entries: DataFrame, sep: str = " ") ->
     )
 
 
-def token_documents(
-    alerts: DataFrame,
+def chunk_texts(
+    alerts: DataFrame | None,
     entries: DataFrame | None,
     clean: Callable[[Column], Column],
     steps: list[tuple[Lexicon, str]],
 ) -> DataFrame:
-    """alert_id, text: each distinct alert's cleaned document after a chain of lexicon lookups.
+    """alert_id, kind, chunk, text: the mapped tokens of each title and each chunk of entries.
 
     ``clean`` turns a piece into space-separated tokens (for example normalize_text); tokens
     never span pieces, so cleaning each piece alone equals cleaning the joined document. The
     lookups run per chunk, on the partitioning that the chunk grouping already produced.
     """
+    spark = (alerts if alerts is not None else entries).sparkSession
+    if alerts is None:
+        alerts = spark.createDataFrame([], "alert_id long, title string")
     if entries is None:
-        entries = alerts.sparkSession.createDataFrame([], "alert_id long, entry_id long, entry string")
+        entries = spark.createDataFrame([], "alert_id long, entry_id long, entry string")
     ch = _chunks(pieces(alerts, entries, clean))
     chunk_text = ch.select(
         "alert_id", "kind", "chunk", F.coalesce(_join_non_null(F.col("items")), F.lit("")).alias("text")
     )
     mapped = map_tokens_chain(chunk_text, ["alert_id", "kind", "chunk"], split_words(F.col("text")), steps, "tokens")
-    per = _per_alert(mapped, join_words(F.col("tokens")))
+    return mapped.select("alert_id", "kind", "chunk", join_words(F.col("tokens")).alias("text"))
+
+
+def alert_texts(chunks: DataFrame) -> DataFrame:
+    """alert_id, text: the chunk texts of each alert in order, for alerts that have a title part."""
+    per = _per_alert(chunks, F.col("text"))
     return per.select(
         "alert_id",
         F.concat_ws(" ", F.filter(F.transform("parts", lambda s: s["s"]), lambda v: v != "")).alias("text"),
     )
 
 
+def token_documents(
+    alerts: DataFrame,
+    entries: DataFrame | None,
+    clean: Callable[[Column], Column],
+    steps: list[tuple[Lexicon, str]],
+) -> DataFrame:
+    """alert_id, text: each distinct alert's cleaned document after a chain of lexicon lookups."""
+    return alert_texts(chunk_texts(alerts, entries, clean, steps))
+
+
 def dictionary_coverage(alerts: DataFrame, entries: DataFrame, forms: Lexicon) -> DataFrame:
     """alert_id, n_tokens, n_kept, coverage: how many normalised tokens are dictionary forms.
 

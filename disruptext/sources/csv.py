@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pyspark.ml.linalg import VectorUDT
 
-_QUOTED = {"header": "true", "quoteAll": "true", "escape": '"', "encoding": "UTF-8"}
+# Spark's CSV writer trims values by default; text must round-trip exactly.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_QUOTED = {"header": "true", "quoteAll": "true", "escape": '"', "encoding": "UTF-8", **_KEEP_SPACES}
 
 # Spark reads both an empty unquoted field and ``""`` as null unless the null marker is something
 # else; with this marker an unquoted empty field is null and ``""`` is the empty string.
@@ -50,7 +52,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", quote_all:
     Fields holding a comma, quote or line break are quoted with quotes doubled. ``quote_all``
     quotes every field, which also writes null as ``""``, so use it only without nulls.
     """
-    w = df.write.mode(mode).option("header", "true").option("escape", '"').option("encoding", "UTF-8")
+    w = df.write.mode(mode).option("header", "true").option("escape", '"').option("encoding", "UTF-8").options(**_KEEP_SPACES)
     if quote_all:
         w = w.option("quoteAll", "true")
     w.csv(path)
@@ -78,7 +80,7 @@ def read_topic_corpora(spark: SparkSession, path: str, topics: Iterable[str] | N
 
 def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV of id, prediction, label."""
-    predictions.select("id", "prediction", "label").write.mode(mode).csv(path)
+    predictions.select("id", "prediction", "label").write.mode(mode).options(**_KEEP_SPACES).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
