@@ -10,10 +10,30 @@ def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
     """file_name, text: each file under ``path`` as one document, every character kept.
 
     The file name is the bare name, without folders. A file is one value, so this suits
-    documents, not logs of unbounded size.
+    documents, not logs of unbounded size. Spark's file scans skip zero-length files, so those
+    are taken from the folder listing and added as empty documents.
     """
     df = spark.read.text(path, wholetext=True)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    docs = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    empty = _empty_files(spark, path)
+    if empty:
+        docs = docs.unionByName(spark.createDataFrame([(n, "") for n in empty], "file_name string, text string"))
+    return docs
+
+
+def _empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible zero-length files under ``path``, from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if st.getLen() == 0 and not name.startswith((".", "_")):
+            out.append(name)
+    return out
 
 
 def read_delimited_lines(spark: SparkSession, path: str, names: tuple[str, str, str] = ("id", "text", "category")) -> DataFrame:
