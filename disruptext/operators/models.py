@@ -106,7 +106,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def fit_topics(train: DataFrame, topics: list[str], make: Callable[[str, str], object], features: str = "features",
-               parallelism: int = 4) -> dict[str, object]:
+               parallelism: int = 8) -> dict[str, object]:
     """One fitted model per topic; each topic column holds a 0/1 label. Fits run concurrently."""
 
     def fit(topic: str):

@@ -7,6 +7,8 @@ saved per topic as whole chains (tokeniser, hasher, classifier) under the run's
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
@@ -106,7 +108,7 @@ CV_MAX_ITERS = [5, 10, 15]
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS, folds: int = 10,
-                            parallelism: int = 8) -> DataFrame:
+                            parallelism: int = 4) -> DataFrame:
     """Ten-fold cross-validated AUC of a 12-point grid per topic; the best point is refit and saved.
 
     Both hash widths are computed once as two feature columns, and the grid switches between
@@ -117,8 +119,8 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
         corpus = MD.featurize(corpus, nf, features=f"f{nf}")
     corpus = corpus.withColumn("fold", fold_column("id", folds))
     data = MD.materialize(corpus, _folder(spark, data_dir, "features", "cv"))
-    rows = []
-    for topic in topics:
+
+    def search(topic: str) -> list[tuple]:
         lr = MD.logistic()("f100", topic)
         grid = [
             {lr.featuresCol: f"f{nf}", lr.regParam: reg, lr.maxIter: it}
@@ -132,8 +134,13 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
         best = model.bestModel
         nf = int(best.getFeaturesCol()[1:])
         MD.whole_chain(best, nf).write().overwrite().save(model_path(spark, data_dir, "cv_logistic", topic))
-        for pm, metric in zip(grid, model.avgMetrics):
-            rows.append((topic, int(pm[lr.featuresCol][1:]), float(pm[lr.regParam]), int(pm[lr.maxIter]), float(metric)))
+        return [(topic, int(pm[lr.featuresCol][1:]), float(pm[lr.regParam]), int(pm[lr.maxIter]), float(metric))
+                for pm, metric in zip(grid, model.avgMetrics)]
+
+    # Topics are independent searches; running them side by side keeps the executors busy
+    # while each small fit waits on job scheduling.
+    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+        rows = [row for part in pool.map(search, topics) for row in part]
     data.unpersist()
     res = spark.createDataFrame(rows, "topic string, num_features int, reg_param double, max_iter int, mean_auc double")
     w = Window.partitionBy("topic").orderBy(F.desc("mean_auc"), "num_features", "reg_param", "max_iter")
