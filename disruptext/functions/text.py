@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII whitespace: space, tab, LF, CR, FF and VT. U+00A0 is deliberately not in the class.
-ASCII_SPACE = "[ \\t\\n\\r\\f\\x0B]"
-NOT_ASCII_SPACE = "[^ \\t\\n\\r\\f\\x0B]"
+# ASCII whitespace: space, tab, LF, CR, FF and VT; U+00A0 is not in it. Java's predefined
+# classes are ASCII-only unless UNICODE_CHARACTER_CLASS is set, and they match faster than the
+# same set spelled out: \s is [ \t\n\x0B\f\r] and \W is [^a-zA-Z0-9_].
+ASCII_SPACE = "\\s"
+NOT_ASCII_SPACE = "\\S"
+NOT_ASCII_WORD = "\\W"
 
 # HTML entities decoded by html_to_text, in the order they are applied; &amp; must come last
 # so that an escaped entity such as &amp;lt; decodes once, to &lt;.
@@ -68,7 +71,7 @@ def normalize_text(c, unicode: bool = False) -> Column:
     c = _col(c)
     if unicode:
         return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}_]+", " "))
-    return F.trim(F.lower(F.regexp_replace(c, "[^a-zA-Z0-9_]+", " ")))
+    return F.trim(F.lower(F.regexp_replace(c, NOT_ASCII_WORD + "+", " ")))
 
 
 def letters_only(c) -> Column:

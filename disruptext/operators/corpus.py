@@ -65,7 +65,7 @@ def _labelled(texts: DataFrame, categories: DataFrame, infrastructures: DataFram
 def dictionary_texts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
     """alert_id, text: each alert's normalised document reduced to dictionary lemmas, if not empty."""
     docs = token_documents(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
-    return docs.where(F.col("text") != "")
+    return drop_empty_documents(docs)
 
 
 def dictionary_corpus(
@@ -95,6 +95,11 @@ def dictionary_corpus_wide(
     return flagged.withColumnRenamed("alert_id", "id")
 
 
+def drop_empty_documents(df: DataFrame, text: str = "text") -> DataFrame:
+    """Rows whose text has at least one token left after cleaning."""
+    return df.where(token_count(text) > 0)
+
+
 def min_words(corpus: DataFrame, n: int = 11) -> DataFrame:
     """Corpus rows whose text has at least ``n`` tokens, repeats counted."""
     return corpus.where(token_count("text") >= n)
@@ -128,7 +133,7 @@ def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemm
         lambda c: letters_only(normalize_text(c)),
         [(stop_words, REMOVE), (lemmas, REPLACE)],
     )
-    return docs.where(F.col("text") != "")
+    return drop_empty_documents(docs)
 
 
 def _body_and_title(alerts: DataFrame, body) -> DataFrame:

@@ -4,7 +4,7 @@ An alert's document is its title followed by its entries in entry-id order. One
 a large share of all entries, so no step gathers an alert's raw entries into one task: entries
 are first grouped by ``(alert_id, chunk)``, where a chunk is a fixed range of ``2**CHUNK_BITS``
 entry ids, and only the per-chunk strings meet in the per-alert step. Copies of an entry row
-(same ``entry_id``) are removed inside the chunk groups by ``array_distinct``, and entries of
+(same ``entry_id``) are removed inside the chunk groups by a hashed set collection, and entries of
 alerts missing from the alerts table fall away because their group has no title part.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from disruptext.functions.text import join_words, split_words
-from disruptext.operators.lookup import Lexicon, map_tokens_chain
+from disruptext.operators.lookup import Lexicon, apply_steps
 from disruptext.topics import CAUSE_TOPICS, INFRASTRUCTURE_TOPICS
 
 CHUNK_BITS = 10
@@ -24,34 +24,51 @@ CHUNK_BITS = 10
 TITLE, ENTRY = 0, 1
 
 
-def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Column] | None = None) -> DataFrame:
+def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Column] | None = None,
+           spread_small: bool = False) -> DataFrame:
     """Titles and entries as one table of pieces: alert_id, kind, chunk, entry_id, piece.
 
     ``clean`` is applied to each piece before anything is shuffled, so the shuffle carries the
-    cleaned text rather than the raw one.
+    cleaned text rather than the raw one. With ``spread_small`` a small input is first spread
+    over all cores (see :func:`spread`), so that the cleaning itself runs in parallel.
     """
-    clean = clean or (lambda c: c)
     titles = alerts.select(
         "alert_id",
         F.lit(TITLE).alias("kind"),
         F.lit(0).cast("long").alias("chunk"),
         F.lit(0).cast("long").alias("entry_id"),
-        clean(F.col("title")).alias("piece"),
+        F.col("title").alias("piece"),
     )
     ents = entries.select(
         "alert_id",
         F.lit(ENTRY).alias("kind"),
         F.shiftright(F.col("entry_id"), CHUNK_BITS).alias("chunk"),
         "entry_id",
-        clean(F.col("entry")).alias("piece"),
+        F.col("entry").alias("piece"),
     )
-    return titles.unionByName(ents)
+    raw = titles.unionByName(ents)
+    if spread_small:
+        raw = spread(raw)
+    if clean is None:
+        return raw
+    return raw.select("alert_id", "kind", "chunk", "entry_id", clean(F.col("piece")).alias("piece"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its input has fewer partitions than the cluster has cores.
+
+    Token work runs before the first shuffle; a small input read as one or two splits would
+    otherwise leave most cores idle. Large inputs already have many splits and are left as
+    they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def _chunks(p: DataFrame) -> DataFrame:
     """One row per (alert_id, kind, chunk): its distinct pieces sorted by entry id."""
     return p.groupBy("alert_id", "kind", "chunk").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("entry_id", "piece")))).alias("items")
+        F.array_sort(F.collect_set(F.struct("entry_id", "piece"))).alias("items")
     )
 
 
@@ -98,20 +115,29 @@ def chunk_texts(
     """alert_id, kind, chunk, text: the mapped tokens of each title and each chunk of entries.
 
     ``clean`` turns a piece into space-separated tokens (for example normalize_text); tokens
-    never span pieces, so cleaning each piece alone equals cleaning the joined document. The
-    lookups run per chunk, on the partitioning that the chunk grouping already produced.
+    never span pieces, so cleaning each piece alone equals cleaning the joined document. Tokens
+    are exploded, looked up and dropped where the chain drops them before anything is shuffled,
+    so the shuffle to the chunk groups carries only surviving tokens. Copies of an entry row
+    give identical (entry_id, position, token) triples, which the set collection removes; a
+    title always leaves a marker row, so an alert whose tokens all drop still has its title
+    part.
     """
     spark = (alerts if alerts is not None else entries).sparkSession
     if alerts is None:
         alerts = spark.createDataFrame([], "alert_id long, title string")
     if entries is None:
         entries = spark.createDataFrame([], "alert_id long, entry_id long, entry string")
-    ch = _chunks(pieces(alerts, entries, clean))
-    chunk_text = ch.select(
-        "alert_id", "kind", "chunk", F.coalesce(_join_non_null(F.col("items")), F.lit("")).alias("text")
+    p = pieces(alerts, entries, clean, spread_small=True)
+    exploded = p.select(
+        "alert_id", "kind", "chunk", "entry_id", F.posexplode_outer(split_words(F.col("piece"))).alias("_pos", "_t0")
+    )
+    cur, new = apply_steps(exploded, steps)
+    kept = cur.where(new.isNotNull() | (F.col("kind") == TITLE))
+    item = F.when(new.isNotNull(), F.struct("entry_id", "_pos", new.alias("t")))
+    grouped = kept.groupBy("alert_id", "kind", "chunk").agg(
+        F.array_sort(F.collect_set(item)).alias("items")
     )
-    mapped = map_tokens_chain(chunk_text, ["alert_id", "kind", "chunk"], split_words(F.col("text")), steps, "tokens")
-    return mapped.select("alert_id", "kind", "chunk", join_words(F.col("tokens")).alias("text"))
+    return grouped.select("alert_id", "kind", "chunk", F.array_join(F.transform("items", lambda s: s["t"]), " ").alias("text"))
 
 
 def alert_texts(chunks: DataFrame) -> DataFrame:

@@ -71,21 +71,29 @@ def map_tokens(df: DataFrame, keys: list[str], tokens, lexicon: Lexicon, mode: s
     return map_tokens_chain(df, keys, tokens, [(lexicon, mode)], out)
 
 
-def map_tokens_chain(df: DataFrame, keys: list[str], tokens, steps: list[tuple[Lexicon, str]], out: str = "tokens") -> DataFrame:
-    """Apply several lookups in turn with one explode and one regroup.
+def apply_steps(exploded: DataFrame, steps: list[tuple[Lexicon, str]], token: str = "_t0") -> tuple[DataFrame, Column]:
+    """Join a chain of lexicons to one-token-per-row data; returns it and the final token column.
 
-    Each step sees the tokens the previous step produced; a token dropped by one step is gone
-    for the next. A produced value is never looked up again by the same step.
+    Each step sees the token the previous step produced; a token dropped by one step (null)
+    is gone for the next, and a produced value is never looked up again by the same step.
     """
-    tok = F.col(tokens) if isinstance(tokens, str) else tokens
-    cur = df.select(*keys, tok.isNull().alias("_null"), F.posexplode_outer(tok).alias("_pos", "_t0"))
+    cur, col = exploded, token
     for i, (lexicon, mode) in enumerate(steps):
         lex = lexicon.df.select(F.col("_lex_token").alias(f"_k{i}"), F.col("_lex_value").alias(f"_v{i}"))
         if lexicon.broadcast:
             lex = F.broadcast(lex)
-        cur = cur.join(lex, cur[f"_t{i}"] == lex[f"_k{i}"], "left")
-        cur = cur.withColumn(f"_t{i + 1}", _mapped(mode, F.col(f"_t{i}"), F.col(f"_v{i}"))).drop(f"_k{i}", f"_v{i}")
-    new = F.col(f"_t{len(steps)}")
+        cur = cur.join(lex, cur[col] == lex[f"_k{i}"], "left")
+        nxt = f"_s{i + 1}"
+        cur = cur.withColumn(nxt, _mapped(mode, F.col(col), F.col(f"_v{i}"))).drop(f"_k{i}", f"_v{i}")
+        col = nxt
+    return cur, F.col(col)
+
+
+def map_tokens_chain(df: DataFrame, keys: list[str], tokens, steps: list[tuple[Lexicon, str]], out: str = "tokens") -> DataFrame:
+    """Apply several lookups in turn with one explode and one regroup."""
+    tok = F.col(tokens) if isinstance(tokens, str) else tokens
+    cur = df.select(*keys, tok.isNull().alias("_null"), F.posexplode_outer(tok).alias("_pos", "_t0"))
+    cur, new = apply_steps(cur, steps)
     kept = F.when(new.isNotNull(), F.struct(F.col("_pos"), new.alias("t")))
     grouped = cur.groupBy(*keys).agg(
         F.first("_null").alias("_null"),

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -117,6 +117,23 @@ def fit_topics(train: DataFrame, topics: list[str], make: Callable[[str, str], o
         return dict(pool.map(fit, topics))
 
 
+def text_pipeline(classifier, num_features: int, text: str = "text") -> Pipeline:
+    """Tokeniser, hasher and classifier chained into one estimator over raw text."""
+    return Pipeline(stages=[*feature_stages(num_features, text, classifier.getFeaturesCol()), classifier])
+
+
+def save_model(model: PipelineModel, root: str, topic: str, algo: str) -> str:
+    """Store a topic's model under ``root/algo/topic``, replacing an earlier one; returns the path."""
+    path = f"{root.rstrip('/')}/{algo}/{topic}"
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(root: str, topic: str, algo: str) -> PipelineModel:
+    """The model stored by :func:`save_model`."""
+    return PipelineModel.load(f"{root.rstrip('/')}/{algo}/{topic}")
+
+
 def whole_chain(model, num_features: int, text: str = "text") -> PipelineModel:
     """The fitted classifier behind its feature stages, as one model that scores raw text."""
     return PipelineModel(stages=[*feature_stages(num_features, text, model.getFeaturesCol()), model])

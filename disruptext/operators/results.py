@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from disruptext.functions.text import snippet
-from disruptext.topics import HISTORY_COLUMNS, HISTORY_FLAGS, HISTORY_FLAGS_2
+from disruptext.topics import HISTORY_COLUMNS, HISTORY_FLAGS
 
 UPDATE_METHODS = ["PATCH", "PUT"]
 DELETE_METHOD = "DELETE"
@@ -56,12 +56,21 @@ def delete_results(history: DataFrame, ids: DataFrame, key: str = "id") -> DataF
     return history.join(ids.select(F.col(key).alias("id")).where(F.col("id").isNotNull()), "id", "left_anti")
 
 
+def utc_text(df: DataFrame, col: str, fmt: str = JSON_TIME_FORMAT):
+    """A timestamp column as UTC text, whether it has no zone or is a session-zone timestamp."""
+    c = F.col(col)
+    if dict(df.dtypes).get(col) == "timestamp":
+        tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        c = F.to_utc_timestamp(c, tz)
+    return F.date_format(c, fmt)
+
+
 def to_json_records(history: DataFrame, columns: list[str] = HISTORY_COLUMNS) -> DataFrame:
     """id, json: each record as one JSON object, nulls written as null, timestamps in UTC."""
     fields = []
     for c in columns:
         if c in ("created_at", "updated_at"):
-            fields.append(F.date_format(F.col(c), JSON_TIME_FORMAT).alias(c))
+            fields.append(utc_text(history, c).alias(c))
         else:
             fields.append(F.col(c))
     return history.select("id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
@@ -97,14 +106,3 @@ def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
     w = Window.orderBy(key)
     return top.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
 
-
-__all__ = [
-    "HISTORY_FLAGS_2",
-    "apply_edits",
-    "delete_results",
-    "find_result",
-    "latest",
-    "page",
-    "preview",
-    "to_json_records",
-]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from disruptext.operators.slices import with_slices
 from disruptext.plans.corpus_jobs import dictionary_corpus_frame
 from disruptext.session import data_tag, run_dir
+from disruptext.sources.snapshots import parquet_roundtrip
 from disruptext.sources.tables import Tables
 
 
@@ -19,5 +20,4 @@ def corpus_parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary corpus stored as Parquet and read back unchanged."""
     corpus = dictionary_corpus_frame(Tables(spark, data_dir))
     path = run_dir(spark, data_tag(data_dir), "corpora", "dictionary_parquet")
-    corpus.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return parquet_roundtrip(corpus, path, mode="overwrite")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from disruptext.functions.text import snippet
 from disruptext.operators import metrics as M
 from disruptext.operators.documents import distinct_alerts
+from disruptext.operators.scoring import prediction_flags as flags_per_key
 from disruptext.sources.tables import Tables
 from disruptext.topics import MODELS, TOPICS
 
@@ -218,9 +219,8 @@ def prediction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boolean per topic and model for each alert, from the saved dictionary-corpus predictions."""
     scores = _scores(spark, data_dir).where(F.col("variant") == "dictionary").dropDuplicates()
     keys = [f"{t}_{m}" for m in MODELS for t in TOPICS]
-    keyed = scores.select("alert_id", F.concat_ws("_", "topic", "model").alias("k"), "prediction")
-    wide = keyed.groupBy("alert_id").pivot("k", keys).agg(F.max(F.col("prediction") == 1.0))
-    return wide.select("alert_id", *keys)
+    keyed = scores.select("alert_id", F.concat_ws("_", "topic", "model").alias("name"), "prediction")
+    return flags_per_key(keyed, "alert_id", keys)
 
 
 PREDICTION_FLAGS_SQL = "SELECT alert_id, " + ", ".join(

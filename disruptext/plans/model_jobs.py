@@ -40,9 +40,14 @@ def _folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return run_dir(spark, data_tag(data_dir), *parts)
 
 
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the run keeps its saved models, one folder per algorithm and topic."""
+    return _folder(spark, data_dir, "models")
+
+
 def model_path(spark: SparkSession, data_dir: str, algo: str, topic: str) -> str:
     """Where the run keeps the saved model of one topic and algorithm."""
-    return _folder(spark, data_dir, "models", algo, topic)
+    return f"{models_root(spark, data_dir)}/{algo}/{topic}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -65,7 +70,7 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     models = MD.fit_topics(train, topics, preset.make)
     if save:
         for topic, m in models.items():
-            MD.whole_chain(m, preset.num_features).write().overwrite().save(model_path(spark, data_dir, name, topic))
+            MD.save_model(MD.whole_chain(m, preset.num_features), models_root(spark, data_dir), topic, name)
     preds = None
     for topic, m in models.items():
         p = MD.scored(m, test.where(F.col(topic).isNotNull()), topic)
@@ -133,7 +138,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
         model = cv.fit(data.where(F.col(topic).isNotNull()))
         best = model.bestModel
         nf = int(best.getFeaturesCol()[1:])
-        MD.whole_chain(best, nf).write().overwrite().save(model_path(spark, data_dir, "cv_logistic", topic))
+        MD.save_model(MD.whole_chain(best, nf), models_root(spark, data_dir), topic, "cv_logistic")
         return [(topic, int(pm[lr.featuresCol][1:]), float(pm[lr.regParam]), int(pm[lr.maxIter]), float(metric))
                 for pm, metric in zip(grid, model.avgMetrics)]
 
@@ -209,4 +214,4 @@ def load_models(spark: SparkSession, data_dir: str, algo: str, topics: list[str]
     if not all(path_exists(spark, p) for p in paths.values()):
         trainer = {"logistic": train_logistic_topics, "perceptron": train_perceptron_topics}[algo]
         trainer(spark, data_dir, topics)
-    return {x: PipelineModel.load(p) for x, p in paths.items()}
+    return {x: MD.load_model(models_root(spark, data_dir), x, algo) for x in paths}
