@@ -69,8 +69,11 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     test = feats.where(F.col("bucket") >= preset.train_percent)
     models = MD.fit_topics(train, topics, preset.make)
     if save:
-        for topic, m in models.items():
-            MD.save_model(MD.whole_chain(m, preset.num_features), models_root(spark, data_dir), topic, name)
+        root = models_root(spark, data_dir)
+        # Each save is a handful of small jobs; saving the topics side by side overlaps them.
+        with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+            list(pool.map(lambda kv: MD.save_model(MD.whole_chain(kv[1], preset.num_features), root, kv[0], name),
+                          models.items()))
     preds = None
     for topic, m in models.items():
         p = MD.scored(m, test.where(F.col(topic).isNotNull()), topic)
