@@ -31,15 +31,20 @@ from disruptext.topics import TOPICS
 
 ENTRY_STREAM_SCHEMA = "entry_id long, alert_id long, entry string, created_at timestamp_ntz"
 
+# The entry store is also partitioned by ranges of 2**RANGE_BITS entry ids. Entry ids follow
+# arrival, so a batch touches the newest ranges only, and reading a batch's chunks prunes the
+# store to those range folders instead of scanning every entry received so far.
+RANGE_BITS = 20
+
 
 def _clean(c):
     return normalize_text(c)
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partition(df: DataFrame, path: str, batch_id: int, *extra: str) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+    ).partitionBy("batch_id", *extra).parquet(path)
 
 
 def _keys_for_join(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
@@ -60,10 +65,13 @@ def update_corpus(
     """Apply one micro-batch of entries to the corpus state under ``state``."""
     entries_path, chunks_path, corpus_path = f"{state}/entries", f"{state}/chunks", f"{state}/corpus"
     new = batch.select("entry_id", "alert_id", "entry").withColumn("chunk", F.shiftright("entry_id", CHUNK_BITS))
-    _write_partition(new, entries_path, batch_id)
-    store = spark.read.parquet(entries_path).where(F.col("batch_id") <= batch_id)
-    touched = spark.read.parquet(entries_path).where(F.col("batch_id") == batch_id).select("alert_id", "chunk").distinct()
-    touched = _keys_for_join(touched)
+    new = new.withColumn("id_range", F.shiftright("entry_id", RANGE_BITS))
+    _write_partition(new, entries_path, batch_id, "id_range")
+    mine = spark.read.parquet(entries_path).where(F.col("batch_id") == batch_id)
+    # A handful of values: the id ranges one batch of arrivals spans.
+    ranges = [r["id_range"] for r in mine.select("id_range").distinct().collect()]
+    store = spark.read.parquet(entries_path).where((F.col("batch_id") <= batch_id) & F.col("id_range").isin(ranges))
+    touched = _keys_for_join(mine.select("alert_id", "chunk").distinct())
     ents = store.join(touched, ["alert_id", "chunk"], "left_semi")
     fresh = chunk_texts(None, ents, _clean, [(dictionary, LOOKUP)]).where(F.col("kind") == ENTRY)
     _write_partition(fresh, chunks_path, batch_id)
