@@ -102,6 +102,26 @@ def map_tokens_chain(df: DataFrame, keys: list[str], tokens, steps: list[tuple[L
     return grouped.select(*keys, F.when(~F.col("_null"), F.transform("_kept", lambda s: s["t"])).alias(out))
 
 
+def remove_stop_words(df: DataFrame, keys: list[str], tokens, stop_words: Lexicon, out: str = "tokens") -> DataFrame:
+    """Tokens without the listed stop words; the others keep their order and repeats."""
+    return map_tokens(df, keys, tokens, stop_words, REMOVE, out)
+
+
+def lemmatize(df: DataFrame, keys: list[str], tokens, lemmas: Lexicon, out: str = "tokens") -> DataFrame:
+    """Each token replaced once by its first-listed lemma; unknown tokens kept."""
+    return map_tokens(df, keys, tokens, lemmas, REPLACE, out)
+
+
+def keep_dictionary_words(df: DataFrame, keys: list[str], tokens, forms: Lexicon, out: str = "tokens") -> DataFrame:
+    """Only the tokens that are listed forms, unchanged."""
+    return map_tokens(df, keys, tokens, forms, KEEP, out)
+
+
+def reduce_to_dictionary(df: DataFrame, keys: list[str], tokens, dictionary: Lexicon, out: str = "tokens") -> DataFrame:
+    """Listed tokens replaced by their lemma, every other token dropped."""
+    return map_tokens(df, keys, tokens, dictionary, LOOKUP, out)
+
+
 def _mapped(mode: str, tok: Column, val: Column) -> Column:
     if mode == REPLACE:
         return F.coalesce(val, tok)

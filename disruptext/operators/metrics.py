@@ -101,6 +101,28 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def accuracy(df: DataFrame, by: list[str]) -> DataFrame:
+    """by, n, accuracy: the share of rows whose prediction equals the label."""
+    return with_rates(confusion_counts(df, by)).select(*by, "n", "accuracy")
+
+
+def recall(df: DataFrame, by: list[str], label: float = 1.0) -> DataFrame:
+    """by, recall: correct rows of class ``label`` over all rows of that class."""
+    col = "recall_1" if label == 1.0 else "recall_0"
+    return with_rates(confusion_counts(df, by)).select(*by, F.col(col).alias("recall"))
+
+
+def false_positive_rate(df: DataFrame, by: list[str], label: float = 1.0) -> DataFrame:
+    """by, fpr: rows wrongly given class ``label`` over all rows outside that class."""
+    col = "fpr_1" if label == 1.0 else "fpr_0"
+    return with_rates(confusion_counts(df, by)).select(*by, F.col(col).alias("fpr"))
+
+
+def weighted_f1(df: DataFrame, by: list[str]) -> DataFrame:
+    """by, f1: per-class F1 weighted by class size, over the classes present as labels."""
+    return with_rates(confusion_counts(df, by)).select(*by, "f1")
+
+
 def _score_bucket(score: Column, per_unit: int) -> Column:
     """A bucket number that never decreases as the score grows, for any real score."""
     g = F.signum(score) * F.log1p(F.abs(score))

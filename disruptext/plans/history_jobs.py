@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from disruptext.operators import results as R
 from disruptext.operators.documents import distinct_alerts

@@ -6,15 +6,14 @@ inspected on real rows. Rows repeating a key are exact copies and are read once.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from disruptext.functions import text as T
 from disruptext.operators import corpus as C
+from disruptext.operators import features as FE
 from disruptext.operators.documents import distinct_alerts
-from disruptext.operators.lookup import KEEP, LOOKUP, REMOVE, REPLACE, map_tokens
+from disruptext.operators import lookup as LK
 from disruptext.plans.corpus_jobs import HTML_TEXT_SQL_EXPR
 from disruptext.sources.tables import Tables
 
@@ -79,15 +78,15 @@ def letters_only(spark: SparkSession, data_dir: str) -> DataFrame:
 LETTERS_ONLY_SQL = f"SELECT alert_id, regexp_replace(title, '[^a-zA-Z ]', '', 'g') AS text FROM {_DISTINCT_ALERTS}"
 
 
-def _mapped_words(df: DataFrame, col: str, lexicon, mode: str) -> DataFrame:
+def _mapped_words(df: DataFrame, col: str, lexicon, lookup) -> DataFrame:
     src = df.select("alert_id", T.split_words(T.normalize_text(col)).alias("tokens"))
-    return map_tokens(src, ["alert_id"], "tokens", lexicon, mode).select("alert_id", T.join_words("tokens").alias("text"))
+    return lookup(src, ["alert_id"], "tokens", lexicon).select("alert_id", T.join_words("tokens").alias("text"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised alert titles without stop words, other words in order with repeats."""
     t = Tables(spark, data_dir)
-    return _mapped_words(distinct_alerts(t.alerts, "title"), "title", C.stop_lexicon(t.stop_words), REMOVE)
+    return _mapped_words(distinct_alerts(t.alerts, "title"), "title", C.stop_lexicon(t.stop_words), LK.remove_stop_words)
 
 
 REMOVE_STOP_WORDS_SQL = f"""
@@ -101,7 +100,7 @@ FROM {_DISTINCT_ALERTS}, stop
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised alert descriptions with each word replaced once by its first-listed lemma."""
     t = Tables(spark, data_dir)
-    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.lemma_lexicon(t.lemma_pairs), REPLACE)
+    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.lemma_lexicon(t.lemma_pairs), LK.lemmatize)
 
 
 def _lexicon_words_sql(table: str, body: str) -> str:
@@ -120,7 +119,7 @@ LEMMATIZE_TOKENS_SQL = _lexicon_words_sql("lemma_pairs", f"list_transform({_DESC
 def keep_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised alert descriptions keeping only accepted dictionary forms, unchanged."""
     t = Tables(spark, data_dir)
-    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.dictionary_lexicon(t.dictionary_pairs), KEEP)
+    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.dictionary_lexicon(t.dictionary_pairs), LK.keep_dictionary_words)
 
 
 KEEP_DICTIONARY_WORDS_SQL = _lexicon_words_sql(
@@ -131,7 +130,7 @@ KEEP_DICTIONARY_WORDS_SQL = _lexicon_words_sql(
 def reduce_to_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised alert descriptions mapped to dictionary lemmas, other words dropped."""
     t = Tables(spark, data_dir)
-    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.dictionary_lexicon(t.dictionary_pairs), LOOKUP)
+    return _mapped_words(distinct_alerts(t.alerts, "description"), "description", C.dictionary_lexicon(t.dictionary_pairs), LK.reduce_to_dictionary)
 
 
 REDUCE_TO_DICTIONARY_SQL = _lexicon_words_sql(
@@ -188,9 +187,7 @@ SNIPPET_TEXT_SQL = """SELECT id, CASE WHEN length(notizia) > 150 THEN substring(
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert descriptions as lower-case tokens split at whitespace runs, with Spark ML's tokenizer."""
-    df = _alerts(spark, data_dir, "description").select("alert_id", F.coalesce("description", F.lit("")).alias("d"))
-    tok = RegexTokenizer(inputCol="d", outputCol="tokens", pattern="\\s+", gaps=True, toLowercase=True)
-    return tok.transform(df).select("alert_id", "tokens")
+    return FE.tokenize(_alerts(spark, data_dir, "description"), "description").select("alert_id", "tokens")
 
 
 TOKENIZE_SQL = f"""SELECT alert_id, list_filter(regexp_split_to_array(lower(coalesce(description, '')), '{_WS}+'),
@@ -199,8 +196,7 @@ TOKENIZE_SQL = f"""SELECT alert_id, list_filter(regexp_split_to_array(lower(coal
 
 def tokenize_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert descriptions split at every single whitespace character, with Spark ML's simple tokenizer."""
-    df = _alerts(spark, data_dir, "description").select("alert_id", F.coalesce("description", F.lit("")).alias("d"))
-    return Tokenizer(inputCol="d", outputCol="tokens").transform(df).select("alert_id", "tokens")
+    return FE.tokenize_simple(_alerts(spark, data_dir, "description"), "description").select("alert_id", "tokens")
 
 
 TOKENIZE_SIMPLE_SQL = f"""
@@ -214,21 +210,14 @@ def hash_term_counts(spark: SparkSession, data_dir: str, num_features: int = 600
     """id, bucket, n: each reduced item's term counts in hashed buckets, as the models see them."""
     t = Tables(spark, data_dir)
     reduced = C.prepare_for_scoring(t.classifications.select("id", "notizia"), C.dictionary_lexicon(t.dictionary_pairs))
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
-    vec = tf.transform(reduced.select("id", T.split_words("reduced").alias("terms")))
-    cells = vec.select("id", F.posexplode(vector_to_array("tf")).alias("bucket", "n"))
-    return cells.where(F.col("n") > 0).select("id", F.col("bucket").cast("int"), F.col("n").cast("long"))
-
-
-def _source_indexer(alerts: DataFrame):
-    return StringIndexer(inputCol="source", outputCol="label_index", stringOrderType="frequencyDesc").fit(alerts)
+    return FE.hash_term_counts(reduced.select("id", T.split_words("reduced").alias("terms")), "id", "terms", num_features)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher values numbered by descending alert count, ties by name."""
     alerts = _alerts(spark, data_dir, "source")
     counts = alerts.groupBy("source").agg(F.count(F.lit(1)).alias("n_alerts"))
-    return _source_indexer(alerts).transform(counts).select("source", "n_alerts", "label_index")
+    return FE.index_labels(alerts, "source").transform(counts).select("source", "n_alerts", "label_index")
 
 
 INDEX_LABELS_SQL = f"""SELECT source, count(*) AS n_alerts,
@@ -239,9 +228,8 @@ FROM {_DISTINCT_ALERTS} GROUP BY source"""
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's source index mapped back to the source name through the fitted labels."""
     alerts = _alerts(spark, data_dir, "source")
-    model = _source_indexer(alerts)
-    decoder = IndexToString(inputCol="label_index", outputCol="decoded", labels=model.labels)
-    return decoder.transform(model.transform(alerts)).select("alert_id", "label_index", "decoded")
+    model = FE.index_labels(alerts, "source")
+    return FE.decode_labels(model.transform(alerts), model).select("alert_id", "label_index", "decoded")
 
 
 DECODE_LABELS_SQL = f"""

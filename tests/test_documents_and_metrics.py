@@ -112,3 +112,14 @@ def test_report_keeps_groups_without_usable_rows(spark):
     got = {r["topic"]: r for r in M.evaluation_report(df).collect()}
     assert got["a"]["n_rows"] == 0 and got["a"]["accuracy"] is None and got["a"]["auc"] is None
     assert got["b"]["n_rows"] == 2 and got["b"]["accuracy"] == 1.0 and got["b"]["auc"] == 1.0
+
+
+def test_named_metrics_agree_with_cells(spark):
+    df = _cells(spark, 479, 32, 33, 328)
+    assert round(M.accuracy(df, ["topic"]).first()["accuracy"], 6) == 0.925459
+    assert round(M.recall(df, ["topic"]).first()["recall"], 6) == 0.908587
+    assert round(M.false_positive_rate(df, ["topic"]).first()["fpr"], 6) == 0.062622
+    other = _cells(spark, 883, 10, 32, 153)
+    assert round(M.recall(other, ["topic"], label=0.0).first()["recall"], 4) == 0.9888
+    assert round(M.false_positive_rate(other, ["topic"], label=0.0).first()["fpr"], 4) == 0.1730
+    assert 0.0 <= M.weighted_f1(df, ["topic"]).first()["f1"] <= 1.0

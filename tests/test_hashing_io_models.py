@@ -6,7 +6,6 @@ import math
 import os
 import random
 
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
