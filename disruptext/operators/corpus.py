@@ -21,6 +21,7 @@ from disruptext.functions.text import (
 )
 from disruptext.operators.documents import (
     distinct_alerts,
+    spread,
     to_long,
     token_documents,
     topic_flags,
@@ -136,32 +137,37 @@ def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemm
     return drop_empty_documents(docs)
 
 
-def _body_and_title(alerts: DataFrame, body) -> DataFrame:
-    """Distinct alerts with the normalised tokens of a body column followed by those of the title."""
+def _body_and_title(alerts: DataFrame, body: str, to_text=None) -> DataFrame:
+    """Distinct alerts with the normalised tokens of a body column followed by those of the title.
+
+    The text work runs before the deduplicating shuffle, on a small input spread over all cores.
+    """
+    raw = spread(alerts.select("alert_id", "title", body))
+    text = to_text(F.col(body)) if to_text else F.col(body)
     tokens = F.concat(
-        split_words(normalize_text(F.coalesce(body, F.lit("")))),
+        split_words(normalize_text(F.coalesce(text, F.lit("")))),
         split_words(normalize_text(F.coalesce(F.col("title"), F.lit("")))),
     )
-    return alerts.select("alert_id", tokens.alias("tokens")).dropDuplicates(["alert_id"])
+    return raw.select("alert_id", tokens.alias("tokens")).dropDuplicates(["alert_id"])
 
 
 def html_corpus(alerts: DataFrame, categories: DataFrame, stop_words: Lexicon) -> DataFrame:
     """Page text and title without stop words, with the three cause labels; empty texts kept."""
-    src = _body_and_title(alerts, html_to_text(F.col("html")))
+    src = _body_and_title(alerts, "html", html_to_text)
     texts = map_tokens(src, ["alert_id"], "tokens", stop_words, REMOVE).select("alert_id", join_words("tokens").alias("text"))
     return _labelled(texts, categories, None, list(CAUSE_TOPICS))
 
 
 def description_corpus(alerts: DataFrame, categories: DataFrame, stop_words: Lexicon) -> DataFrame:
     """Description and title without stop words, with the three cause labels; empty texts kept."""
-    src = _body_and_title(alerts, F.col("description"))
+    src = _body_and_title(alerts, "description")
     texts = map_tokens(src, ["alert_id"], "tokens", stop_words, REMOVE).select("alert_id", join_words("tokens").alias("text"))
     return _labelled(texts, categories, None, list(CAUSE_TOPICS))
 
 
 def html_lemma_corpus(alerts: DataFrame, lemmas: Lexicon) -> DataFrame:
     """alert_id, text: the lemmatised page text of every distinct alert, unlabelled."""
-    src = alerts.select(
+    src = spread(alerts.select("alert_id", "html")).select(
         "alert_id", split_words(normalize_text(F.coalesce(html_to_text(F.col("html")), F.lit("")))).alias("tokens")
     ).dropDuplicates(["alert_id"])
     return map_tokens(src, ["alert_id"], "tokens", lemmas, REPLACE).select("alert_id", join_words("tokens").alias("text"))
