@@ -54,15 +54,24 @@ def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Colu
     return raw.select("alert_id", "kind", "chunk", "entry_id", clean(F.col("piece")).alias("piece"))
 
 
+# An input of at most SPREAD_MAX_SPLITS splits (a couple of gigabytes at Spark's default split
+# size) is spread over up to SPREAD_FACTOR times as many partitions before CPU-heavy text work.
+SPREAD_MAX_SPLITS = 16
+SPREAD_FACTOR = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its input has fewer partitions than the cluster has cores.
+    """``df`` spread over more cores when it was read as only a few splits.
 
-    Token work runs before the first shuffle; a small input read as one or two splits would
-    otherwise leave most cores idle. Large inputs already have many splits and are left as
-    they are, with no extra shuffle.
+    Token and regex work runs before the first shuffle; a small input read as one or two splits
+    would otherwise leave most cores idle. Inputs with more splits than that, or with as many
+    splits as there are cores, are left as they are and cost no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    n = df.rdd.getNumPartitions()
+    if n >= cores or n > SPREAD_MAX_SPLITS:
+        return df
+    return df.repartition(min(cores, n * SPREAD_FACTOR))
 
 
 def _chunks(p: DataFrame) -> DataFrame:
@@ -238,6 +247,10 @@ def to_long(df: DataFrame, id_cols: list[str], topics: list[str], topic_col: str
 
 
 def select_by_ids(df: DataFrame, ids: DataFrame, keep: bool = True, key: str = "alert_id") -> DataFrame:
-    """Rows of ``df`` whose key is (``keep``) or is not on the id list; null ids match nothing."""
-    lst = ids.select(F.col(key)).where(F.col(key).isNotNull())
+    """Rows of ``df`` whose key is (``keep``) or is not on the id list; null ids match nothing.
+
+    The list is deduplicated first (partially, map-side), so an id repeated many times does not
+    skew the join.
+    """
+    lst = ids.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
     return df.join(lst, key, "left_semi" if keep else "left_anti")

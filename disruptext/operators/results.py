@@ -53,7 +53,8 @@ def apply_edits(history: DataFrame, edits: DataFrame, editable: list[str] = EDIT
 
 def delete_results(history: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     """The history without the records whose id is listed."""
-    return history.join(ids.select(F.col(key).alias("id")).where(F.col("id").isNotNull()), "id", "left_anti")
+    listed = ids.select(F.col(key).alias("id")).where(F.col("id").isNotNull()).distinct()
+    return history.join(listed, "id", "left_anti")
 
 
 def utc_text(df: DataFrame, col: str, fmt: str = JSON_TIME_FORMAT):
