@@ -20,6 +20,7 @@ from disruptext.functions.text import (
     token_count,
 )
 from disruptext.operators.documents import (
+    chunk_texts,
     distinct_alerts,
     spread,
     to_long,
@@ -137,6 +138,23 @@ def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemm
     return drop_empty_documents(docs)
 
 
+def lemma_term_counts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
+    """alert_id, term, n: token counts of the lemma corpus per alert, without building its texts.
+
+    Counts add up over the chunks of an alert, so they are taken from the bounded chunk texts
+    and summed per (alert, term): even an alert holding a large share of all entries yields at
+    most one row per distinct word, and its whole text is never built as one value. Alerts
+    missing from the alerts table are left out; alerts whose text is empty have no tokens.
+    """
+    chunks = chunk_texts(
+        alerts, entries, lambda c: letters_only(normalize_text(c)), [(stop_words, REMOVE), (lemmas, REPLACE)]
+    )
+    per = chunks.select("alert_id", F.explode(split_words("text")).alias("term")).groupBy("alert_id", "term").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per.join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
+
+
 def _body_and_title(alerts: DataFrame, body: str, to_text=None) -> DataFrame:
     """Distinct alerts with the normalised tokens of a body column followed by those of the title.
 

@@ -16,8 +16,8 @@ from disruptext.sources.lexicon import write_lexicon
 from disruptext.sources.tables import Tables
 
 
-def _lemma_texts(t: Tables) -> DataFrame:
-    return C.lemma_texts(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
+def _lemma_counts(t: Tables) -> DataFrame:
+    return C.lemma_term_counts(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
 
 
 def expand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ EXPAND_VOCABULARY_SQL = _expand_sql("SELECT rank, term FROM vocabulary")
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every lemma across the lemma corpus, once per alert."""
-    return L.term_frequencies(_lemma_texts(Tables(spark, data_dir)))
+    return L.sum_term_counts(_lemma_counts(Tables(spark, data_dir)))
 
 
 TERM_FREQUENCIES_SQL = f"""
@@ -74,7 +74,7 @@ FROM s GROUP BY 1
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 245, min_count: int = 1) -> DataFrame:
     """The most frequent corpus lemmas as a ranked vocabulary of fixed size."""
-    return L.top_terms(L.term_frequencies(_lemma_texts(Tables(spark, data_dir))), k, min_count)
+    return L.top_terms(L.sum_term_counts(_lemma_counts(Tables(spark, data_dir))), k, min_count)
 
 
 TOP_TERMS_SQL = f"""
@@ -86,8 +86,8 @@ FROM ({TERM_FREQUENCIES_SQL}) WHERE n >= 1 ORDER BY n DESC, term LIMIT 245
 def training_split_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expanded dictionary built from training-split documents only."""
     t = Tables(spark, data_dir)
-    train = _lemma_texts(t).where(hash_bucket("alert_id", 1234) < 75)
-    ranked = L.top_terms(L.term_frequencies(train), 245, 1)
+    train = _lemma_counts(t).where(hash_bucket("alert_id", 1234) < 75)
+    ranked = L.top_terms(L.sum_term_counts(train), 245, 1)
     return L.expand_dictionary(ranked, t.lemma_pairs)
 
 
@@ -118,5 +118,6 @@ FROM tok, forms
 
 def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent lemmas of the lemma corpus with counts within T/2000, from mergeable summaries."""
-    return L.heavy_hitters(_lemma_texts(Tables(spark, data_dir)), "text", support=1e-3, error=5e-4)
+    counts = _lemma_counts(Tables(spark, data_dir))
+    return L.heavy_hitters(counts, "term", support=1e-3, error=5e-4, weight="n")
 
