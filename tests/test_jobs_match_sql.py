@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has DuckDB SQL beside it returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
