@@ -21,7 +21,6 @@ from disruptext.functions.text import (
 )
 from disruptext.operators.documents import (
     chunk_texts,
-    distinct_alerts,
     spread,
     to_long,
     token_documents,
@@ -34,13 +33,11 @@ from disruptext.operators.lookup import (
     Lexicon,
     first_line_wins,
     map_tokens,
-    map_tokens_chain,
     sized_for_join,
     word_set,
 )
 from disruptext.topics import CAUSE_TOPICS, TOPICS
 
-CORPUS_SCHEMA = "id bigint, topic string, text string, label boolean"
 
 
 def dictionary_lexicon(dictionary_pairs: DataFrame) -> Lexicon:
@@ -206,35 +203,3 @@ def wide_labels(corpus: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
         F.first("text").alias("text"),
         *[F.max(F.when(F.col("topic") == t, F.col("label").cast("double"))).alias(t) for t in topics],
     )
-
-
-def corpus_lexicons(dictionary_pairs=None, lemma_pairs=None, stop_words=None) -> dict[str, Lexicon]:
-    """Sized lexicons for the tables given."""
-    out = {}
-    if dictionary_pairs is not None:
-        out["dictionary"] = dictionary_lexicon(dictionary_pairs)
-    if lemma_pairs is not None:
-        out["lemmas"] = lemma_lexicon(lemma_pairs)
-    if stop_words is not None:
-        out["stop_words"] = stop_lexicon(stop_words)
-    return out
-
-
-__all__ = [
-    "CORPUS_SCHEMA",
-    "corpus_lexicons",
-    "description_corpus",
-    "dictionary_corpus",
-    "dictionary_lexicon",
-    "distinct_alerts",
-    "html_corpus",
-    "html_lemma_corpus",
-    "lemma_corpus",
-    "lemma_lexicon",
-    "map_tokens_chain",
-    "min_words",
-    "prepare_for_scoring",
-    "short_documents",
-    "stop_lexicon",
-    "wide_labels",
-]

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from disruptext.functions.hashing import bucket_counts
-from disruptext.functions.text import split_words
 from disruptext.operators import metrics as M
 
 
@@ -238,6 +237,3 @@ def cluster_sse(assigned: DataFrame, key: str, tokens, num_features: int) -> Dat
     )
     # k rows, so the total is a window over the cluster rows themselves.
     return per.withColumn("total_sse", F.sum("sse").over(Window.partitionBy()))
-
-def tokens_of(text: str = "text"):
-    return split_words(F.col(text))

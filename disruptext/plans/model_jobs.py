@@ -21,7 +21,7 @@ from disruptext.operators import corpus as C
 from disruptext.operators import models as MD
 from disruptext.operators.split import fold_column, hash_bucket
 from disruptext.session import data_tag, run_dir
-from disruptext.sources.csv import write_single_csv
+from disruptext.sources.csv import write_predictions, write_single_csv
 from disruptext.sources.tables import Tables
 from disruptext.topics import CAUSE_TOPICS, TOPICS
 
@@ -80,9 +80,7 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
         preds = p if preds is None else preds.unionByName(p)
     preds = MD.materialize(preds, _folder(spark, data_dir, "predictions", name, "all"))
     if save:
-        preds.select("id", "prediction", "label", "topic").write.mode("overwrite").partitionBy("topic").csv(
-            _folder(spark, data_dir, "predictions", name, "csv")
-        )
+        write_predictions(preds, _folder(spark, data_dir, "predictions", name, "csv"), mode="overwrite", by="topic")
     n_train = train.select(F.explode(F.array(*[F.when(F.col(x).isNotNull(), F.lit(x)) for x in topics])).alias("topic"))
     n_train = n_train.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("n_train"))
     out = MD.evaluate_topics(preds, n_train).select(*TRAIN_RESULT)

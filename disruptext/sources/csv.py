@@ -78,9 +78,13 @@ def read_topic_corpora(spark: SparkSession, path: str, topics: Iterable[str] | N
     return df.select("id", "topic", "text", "label")
 
 
-def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV of id, prediction, label."""
-    predictions.select("id", "prediction", "label").write.mode(mode).options(**_KEEP_SPACES).csv(path)
+def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists", by: str | None = None) -> None:
+    """Headerless CSV of id, prediction, label; with ``by``, one folder per value (such as topic)."""
+    cols = ["id", "prediction", "label"] + ([by] if by else [])
+    w = predictions.select(*cols).write.mode(mode).options(**_KEEP_SPACES)
+    if by:
+        w = w.partitionBy(by)
+    w.csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

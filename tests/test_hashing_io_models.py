@@ -80,6 +80,17 @@ def test_lexicon_file_round_trip(spark, tmp_path):
     assert back == [tuple(r) for r in df.orderBy("ord").collect()]
 
 
+def test_stop_list_keeps_padding_and_predictions_write_per_topic(spark, tmp_path):
+    p = tmp_path / "stop.txt"
+    p.write_text(" per \n e\n\n più \n", encoding="utf-8")
+    assert [r["word"] for r in LX.read_stop_words(spark, str(p)).collect()] == [" per ", " e", " più "]
+    preds = spark.createDataFrame([(1, 1.0, 0.0, "a"), (2, 0.0, 0.0, "b")], "id long, prediction double, label double, topic string")
+    out = str(tmp_path / "preds")
+    CSV.write_predictions(preds, out, by="topic")
+    back = spark.read.csv(out, schema="id long, prediction double, label double, topic string")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 1.0, 0.0, "a"), (2, 0.0, 0.0, "b")]
+
+
 def _learnable(spark, n=240, seed=7):
     # Made-up documents: the topic is present exactly when the word "guasto" appears.
     rnd = random.Random(seed)
