@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from disruptext.functions.hashing import term_bucket
 from disruptext.functions.text import (
     html_to_text,
     join_words,
@@ -152,6 +153,32 @@ def lemma_term_counts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon
     return per.join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
 
 
+def dictionary_term_counts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
+    """alert_id, term, n: each alert's dictionary-corpus terms as the tokeniser sees them.
+
+    Terms are the lower-cased whitespace-separated tokens of the text, counted per alert from
+    the bounded chunk texts, so the text of an alert with a large share of all entries is never
+    built. Alerts missing from the alerts table are left out.
+    """
+    chunks = chunk_texts(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
+    terms = F.explode(F.split(F.lower(F.col("text")), "\\s+")).alias("term")
+    per = chunks.select("alert_id", terms).where(F.col("term") != "").groupBy("alert_id", "term").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per.join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
+
+
+def term_buckets(term_counts: DataFrame, num_features: int, key: str = "alert_id") -> DataFrame:
+    """key, bucket, n: term counts folded into HashingTF buckets, computed once per distinct term."""
+    buckets = term_counts.select("term").distinct().select("term", term_bucket("term", num_features).alias("bucket"))
+    return term_counts.join(buckets, "term").groupBy(key, "bucket").agg(F.sum("n").alias("n"))
+
+
+def dictionary_bucket_counts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon, num_features: int) -> DataFrame:
+    """alert_id, bucket, n: equal to HashingTF over each alert's dictionary-corpus text."""
+    return term_buckets(dictionary_term_counts(alerts, entries, dictionary), num_features)
+
+
 def _body_and_title(alerts: DataFrame, body: str, to_text=None) -> DataFrame:
     """Distinct alerts with the normalised tokens of a body column followed by those of the title.
 

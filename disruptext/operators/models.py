@@ -20,11 +20,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from disruptext.functions.hashing import bucket_counts
 from disruptext.operators import metrics as M
 
 
@@ -94,6 +93,18 @@ def featurize(df: DataFrame, num_features: int, text: str = "text", features: st
     return src.drop("_words")
 
 
+def count_vectors(counts: DataFrame, key: str, num_features: int, out: str = "features") -> DataFrame:
+    """key and a vector of width ``num_features`` from (key, bucket, n) rows, one row per key.
+
+    Each key has at most one row per bucket, so the gathered list is bounded by the width.
+    """
+    per = counts.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), F.col("n").cast("double")))).alias("_m")
+    )
+    dense = F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
+    return per.select(key, array_to_vector(dense).alias(out))
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back cached.
 
@@ -220,13 +231,12 @@ def kmeans_clusters(points: DataFrame, k: int = 2, seed: int = 1, features: str
     return model, model.transform(points).withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def cluster_sse(assigned: DataFrame, key: str, tokens, num_features: int) -> DataFrame:
-    """cluster, n, sse, total_sse for a given assignment, from sparse counts.
+def cluster_sse(assigned: DataFrame, key: str, cells: DataFrame) -> DataFrame:
+    """cluster, n, sse, total_sse for a given assignment, from sparse counts (key, bucket, n).
 
     With S_j the sum of bucket j over a cluster's n points, the squared distances to the centre
     add up to sum(||x||^2) - sum_j S_j^2 / n, so only per-(cluster, bucket) sums are needed.
     """
-    cells = bucket_counts(assigned, key, tokens, num_features)
     with_c = cells.join(assigned.select(key, "cluster"), key)
     sq = with_c.groupBy("cluster").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
     sj = with_c.groupBy("cluster", "bucket").agg(F.sum("n").alias("s"))

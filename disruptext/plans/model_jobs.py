@@ -15,10 +15,9 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from disruptext.functions.hashing import bucket_counts
-from disruptext.functions.text import split_words
 from disruptext.operators import corpus as C
 from disruptext.operators import models as MD
+from disruptext.operators.documents import topic_flags
 from disruptext.operators.split import fold_column, hash_bucket
 from disruptext.session import data_tag, run_dir
 from disruptext.sources.csv import write_predictions, write_single_csv
@@ -28,12 +27,19 @@ from disruptext.topics import CAUSE_TOPICS, TOPICS
 TRAIN_RESULT = ["topic", "n_train", "n_test", "tp", "fp", "fn", "tn", "accuracy", "auc"]
 
 
-def _wide_corpus(t: Tables) -> DataFrame:
-    """id, text and a 0/1 label column per topic for the dictionary corpus."""
-    wide = C.dictionary_corpus_wide(
-        t.alerts, t.alert_entries, t.alert_categories, t.alert_infrastructures, C.dictionary_lexicon(t.dictionary_pairs)
-    )
-    return wide.select("id", "text", *[F.col(x).cast("double").alias(x) for x in TOPICS])
+def _dictionary_features(t: Tables, widths: dict[str, int]) -> DataFrame:
+    """id, one count vector per named width and a 0/1 label per topic, for the dictionary corpus.
+
+    The vectors equal HashingTF over the corpus text but are summed from chunk counts, so no
+    alert's whole text is built; an alert is in the corpus exactly when it has a term.
+    """
+    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    out = None
+    for col, nf in widths.items():
+        v = MD.count_vectors(C.term_buckets(terms, nf), "alert_id", nf, col)
+        out = v if out is None else out.join(v, "alert_id")
+    flagged = topic_flags(out, t.alert_categories, t.alert_infrastructures)
+    return flagged.select(F.col("alert_id").alias("id"), *widths, *[F.col(x).cast("double").alias(x) for x in TOPICS])
 
 
 def _folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -64,7 +70,9 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     Returns one row per topic: n_train, n_test, the confusion cells, accuracy and AUC.
     """
     labelled = corpus.withColumn("bucket", hash_bucket("id", 1234))
-    feats = MD.materialize(MD.featurize(labelled, preset.num_features), _folder(spark, data_dir, "features", name))
+    if "features" not in labelled.columns:
+        labelled = MD.featurize(labelled, preset.num_features)
+    feats = MD.materialize(labelled, _folder(spark, data_dir, "features", name))
     train = feats.where(F.col("bucket") < preset.train_percent)
     test = feats.where(F.col("bucket") >= preset.train_percent)
     models = MD.fit_topics(train, topics, preset.make)
@@ -90,19 +98,19 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
 
 def train_logistic_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """One logistic regression per topic on the dictionary corpus, 600 buckets, 75/25 split."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.LOGISTIC_FINAL.num_features})
     return train_topics(spark, data_dir, corpus, MD.LOGISTIC_FINAL, topics, "logistic")
 
 
 def train_perceptron_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """One multilayer perceptron per topic on the dictionary corpus, 246 buckets, 80/20 split."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.PERCEPTRON_FINAL.num_features})
     return train_topics(spark, data_dir, corpus, MD.PERCEPTRON_FINAL, topics, "perceptron")
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """A linear SVM per topic, AUC on raw margins."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.SVM_DEFAULT.num_features})
     res = train_topics(spark, data_dir, corpus, MD.SVM_DEFAULT, topics, "svm", save=False)
     return res.select("topic", "n_test", "accuracy", "auc")
 
@@ -120,9 +128,8 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
     Both hash widths are computed once as two feature columns, and the grid switches between
     them, so no fold re-tokenises the text. Folds come from a hash of the id.
     """
-    corpus = _wide_corpus(Tables(spark, data_dir)).where(hash_bucket("id", 1234) < 75)
-    for nf in CV_NUM_FEATURES:
-        corpus = MD.featurize(corpus, nf, features=f"f{nf}")
+    widths = {f"f{nf}": nf for nf in CV_NUM_FEATURES}
+    corpus = _dictionary_features(Tables(spark, data_dir), widths).where(hash_bucket("id", 1234) < 75)
     corpus = corpus.withColumn("fold", fold_column("id", folds))
     data = MD.materialize(corpus, _folder(spark, data_dir, "features", "cv"))
 
@@ -157,22 +164,28 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS, num_features: int = 10000) -> DataFrame:
     """Multinomial naive Bayes per topic on 10,000 hashed buckets, 80/20 split; test predictions."""
-    corpus = _wide_corpus(Tables(spark, data_dir)).withColumn("bucket", hash_bucket("id", 1234))
-    corpus = MD.materialize(corpus, _folder(spark, data_dir, "features", "naive_bayes"))
-    counts = bucket_counts(corpus, "id", split_words(F.col("text")), num_features).withColumnRenamed("bucket", "bucket")
-    ids = corpus.select("id", (F.col("bucket") < 80).alias("is_train"))
-    counts = counts.join(ids, "id")
+    t = Tables(spark, data_dir)
+    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    counts = C.term_buckets(terms, num_features).withColumnRenamed("alert_id", "id")
+    counts = MD.materialize(counts.withColumn("is_train", hash_bucket("id", 1234) < 80),
+                            _folder(spark, data_dir, "features", "naive_bayes"))
+    ids = counts.select(F.col("id").alias("alert_id")).distinct()
+    flags = topic_flags(ids, t.alert_categories, t.alert_infrastructures)
+    labels = flags.select(F.col("alert_id").alias("id"), *[F.col(x).cast("double").alias(x) for x in topics])
     train = counts.where("is_train").drop("is_train")
     test = counts.where(~F.col("is_train")).drop("is_train")
-    labels = corpus.select("id", *topics)
     return MD.naive_bayes(train, test, labels, topics, num_features)
 
 
 def _kmeans(spark: SparkSession, data_dir: str):
-    corpus = _wide_corpus(Tables(spark, data_dir)).select("id", "text")
-    feats = MD.materialize(MD.featurize(corpus, 600), _folder(spark, data_dir, "features", "kmeans"))
+    t = Tables(spark, data_dir)
+    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    cells = MD.materialize(C.term_buckets(terms, 600).withColumnRenamed("alert_id", "id"),
+                           _folder(spark, data_dir, "features", "kmeans_cells"))
+    vectors = MD.count_vectors(cells, "id", 600)
+    feats = MD.materialize(vectors, _folder(spark, data_dir, "features", "kmeans"))
     model, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
-    return feats, assigned
+    return cells, assigned
 
 
 def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +196,9 @@ def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and within-cluster sum of squared errors of each k-means cluster."""
-    _, assigned = _kmeans(spark, data_dir)
-    a = MD.materialize(assigned.select("id", "text", "cluster"), _folder(spark, data_dir, "features", "kmeans_assigned"))
-    return MD.cluster_sse(a, "id", split_words(F.col("text")), 600)
+    cells, assigned = _kmeans(spark, data_dir)
+    a = MD.materialize(assigned.select("id", "cluster"), _folder(spark, data_dir, "features", "kmeans_assigned"))
+    return MD.cluster_sse(a, "id", cells)
 
 
 def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:

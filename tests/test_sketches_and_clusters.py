@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from disruptext.functions.hashing import term_bucket_of
+from disruptext.functions.hashing import bucket_counts, term_bucket_of
 from disruptext.functions.text import split_words
 from disruptext.operators import models as MD
 from disruptext.operators.lexicon import heavy_hitters, stem_frequencies
@@ -53,7 +53,8 @@ def test_cluster_errors_equal_brute_force(spark):
     # Made-up documents and a fixed assignment.
     docs = [(1, "a b b", 0), (2, "a c", 0), (3, "d d d e", 1), (4, "", 1), (5, "b", 0)]
     df = spark.createDataFrame(docs, "id long, text string, cluster int")
-    got = {r["cluster"]: (r["n"], r["sse"], r["total_sse"]) for r in MD.cluster_sse(df, "id", split_words(F.col("text")), 8).collect()}
+    cells = bucket_counts(df, "id", split_words(F.col("text")), 8)
+    got = {r["cluster"]: (r["n"], r["sse"], r["total_sse"]) for r in MD.cluster_sse(df, "id", cells).collect()}
     vecs = {}
     for i, t, c in docs:
         v = [0.0] * 8
