@@ -27,19 +27,12 @@ from disruptext.topics import CAUSE_TOPICS, TOPICS
 TRAIN_RESULT = ["topic", "n_train", "n_test", "tp", "fp", "fn", "tn", "accuracy", "auc"]
 
 
-def _dictionary_features(t: Tables, widths: dict[str, int]) -> DataFrame:
-    """id, one count vector per named width and a 0/1 label per topic, for the dictionary corpus.
-
-    The vectors equal HashingTF over the corpus text but are summed from chunk counts, so no
-    alert's whole text is built; an alert is in the corpus exactly when it has a term.
-    """
-    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
-    out = None
-    for col, nf in widths.items():
-        v = MD.count_vectors(C.term_buckets(terms, nf), "alert_id", nf, col)
-        out = v if out is None else out.join(v, "alert_id")
-    flagged = topic_flags(out, t.alert_categories, t.alert_infrastructures)
-    return flagged.select(F.col("alert_id").alias("id"), *widths, *[F.col(x).cast("double").alias(x) for x in TOPICS])
+def _wide_corpus(t: Tables) -> DataFrame:
+    """id, text and a 0/1 label column per topic for the dictionary corpus."""
+    wide = C.dictionary_corpus_wide(
+        t.alerts, t.alert_entries, t.alert_categories, t.alert_infrastructures, C.dictionary_lexicon(t.dictionary_pairs)
+    )
+    return wide.select("id", "text", *[F.col(x).cast("double").alias(x) for x in TOPICS])
 
 
 def _folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -98,19 +91,19 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
 
 def train_logistic_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """One logistic regression per topic on the dictionary corpus, 600 buckets, 75/25 split."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.LOGISTIC_FINAL.num_features})
+    corpus = _wide_corpus(Tables(spark, data_dir))
     return train_topics(spark, data_dir, corpus, MD.LOGISTIC_FINAL, topics, "logistic")
 
 
 def train_perceptron_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """One multilayer perceptron per topic on the dictionary corpus, 246 buckets, 80/20 split."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.PERCEPTRON_FINAL.num_features})
+    corpus = _wide_corpus(Tables(spark, data_dir))
     return train_topics(spark, data_dir, corpus, MD.PERCEPTRON_FINAL, topics, "perceptron")
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
     """A linear SVM per topic, AUC on raw margins."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": MD.SVM_DEFAULT.num_features})
+    corpus = _wide_corpus(Tables(spark, data_dir))
     res = train_topics(spark, data_dir, corpus, MD.SVM_DEFAULT, topics, "svm", save=False)
     return res.select("topic", "n_test", "accuracy", "auc")
 
@@ -128,8 +121,9 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
     Both hash widths are computed once as two feature columns, and the grid switches between
     them, so no fold re-tokenises the text. Folds come from a hash of the id.
     """
-    widths = {f"f{nf}": nf for nf in CV_NUM_FEATURES}
-    corpus = _dictionary_features(Tables(spark, data_dir), widths).where(hash_bucket("id", 1234) < 75)
+    corpus = _wide_corpus(Tables(spark, data_dir)).where(hash_bucket("id", 1234) < 75)
+    for nf in CV_NUM_FEATURES:
+        corpus = MD.featurize(corpus, nf, features=f"f{nf}")
     corpus = corpus.withColumn("fold", fold_column("id", folds))
     data = MD.materialize(corpus, _folder(spark, data_dir, "features", "cv"))
 
@@ -179,12 +173,11 @@ def train_naive_bayes(spark: SparkSession, data_dir: str, topics: list[str] = TO
 
 def _kmeans(spark: SparkSession, data_dir: str):
     t = Tables(spark, data_dir)
-    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
-    cells = MD.materialize(C.term_buckets(terms, 600).withColumnRenamed("alert_id", "id"),
-                           _folder(spark, data_dir, "features", "kmeans_cells"))
-    vectors = MD.count_vectors(cells, "id", 600)
-    feats = MD.materialize(vectors, _folder(spark, data_dir, "features", "kmeans"))
+    corpus = _wide_corpus(t).select("id", "text")
+    feats = MD.materialize(MD.featurize(corpus, 600), _folder(spark, data_dir, "features", "kmeans"))
     model, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
+    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    cells = C.term_buckets(terms, 600).withColumnRenamed("alert_id", "id")
     return cells, assigned
 
 
