@@ -6,10 +6,13 @@ input row with digests or counts, small enough to keep and compare between runs.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disruptext.llm import bpe, chat, decontaminate, language, main_text, personal_data, url_filter
+from disruptext.llm import bpe, chat, decontaminate, language, main_text, personal_data, url_filter, warc
+from disruptext.session import run_dir
 from disruptext.sources.tables import table
 
 
@@ -114,3 +117,21 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         sha256(trained).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back: payload size and digest, and what revisits what.
+
+    The archives stay in a new folder of this run under the session's shared folder.
+    """
+    pages = table(spark, data_dir, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
+    archives = run_dir(spark, "warc", uuid4().hex)
+    warc.write_warc(warc.assign_types(pages), archives)
+    records = warc.read_warc(spark, archives)
+    return records.select(
+        F.expr("try_cast(record_id as bigint)").alias("page_id"),
+        "payload_bytes",
+        F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type",
+        F.expr("try_cast(refers_to as bigint)").alias("refers_to"),
+    )
