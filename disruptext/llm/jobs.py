@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disruptext.llm import bpe, chat, decontaminate, language, main_text, personal_data, url_filter, warc
+from disruptext.llm import bpe, chat, decontaminate, language, main_text, near_duplicates, personal_data, url_filter, warc
 from disruptext.session import run_dir
 from disruptext.sources.tables import table
 
@@ -135,3 +135,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.expr("try_cast(refers_to as bigint)").alias("refers_to"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, named by its smallest id, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
