@@ -2,9 +2,9 @@
 
 Each document is the set of its distinct five-word shingles. In each of several trees, documents
 branch by a minwise token of their set, so similar documents tend to stay together; large nodes branch
-again by further tokens. Within the small nodes that remain all sets are compared in full. A pair
+again by further tokens, some of them several times. Within the small nodes that remain all sets are compared in full. A pair
 that one tree separates meets in another, and the number of trees sets the recall: two documents of
-similarity s miss each other in nodes d levels deep with probability (1 - s^d)^trees.
+similarity s miss each other in all first-level nodes with probability (1 - s)^trees.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ TREES = 10
 # Minwise tokens of a document: the first of each tree, and more for deeper levels.
 TOKENS = 40
 # Nodes of more documents branch again; smaller ones are compared in one task.
-LEAF = 1000
+LEAF = 3000
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # One odd multiplier and one offset for each minwise token, from a fixed seed.
@@ -93,11 +93,15 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         groups = members if groups is None else groups.union(members)
         if done:
             return groups.dropDuplicates(["cluster"]).select("cluster", F.explode("keys").alias("key"))
-        # deeper levels use twice as many tokens each, so that even a huge group of near copies soon falls apart
+        # The first levels take several branches of few tokens, so that hardly any pair is separated in
+        # all of them; deeper ones take one branch of more tokens, so that huge groups soon fall apart.
         level += 1
-        more = range(used, min(TOKENS, used + 2 ** (level - 1)))
+        size, branches = 2 ** (level - 1), max(1, 4 >> (level - 1))
+        more = range(used, min(TOKENS, used + size * branches))
         used = more.stop
-        rows = large.select("key", "node").join(sets, "key").select("key", F.xxhash64("node", *(F.get("tokens", F.lit(t)) for t in more)).alias("node"))
+        paths = [F.xxhash64("node", *(F.get("tokens", F.lit(t)) for t in more[k : k + size])) for k in range(0, len(more), size)]
+        paths = [F.xxhash64(path, F.lit(k)) for k, path in enumerate(paths)]
+        rows = large.select("key", "node").join(sets, "key").select("key", F.explode(F.array(*paths)).alias("node"))
 
 
 def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
@@ -111,14 +115,16 @@ def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     common = np.zeros((n, n), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for start in range(0, columns, 4096):
+        width = min(4096, columns - start)
         a, b = np.searchsorted(column, [start, start + width])
         block = np.zeros((n, width), np.float32)
         block[owner[a:b], column[a:b] - start] = 1
         common += block @ block.T
-    sizes = np.array([len(s) for s in sets])
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    # common >= percent of the union, with the union written as both sizes less what is common
+    sizes = np.array([len(s) for s in sets], np.float32)
+    linked = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
     first = [-1] * n
     for k in range(n):
         if first[k] < 0:

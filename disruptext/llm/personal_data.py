@@ -49,8 +49,9 @@ SPELLED = re.compile(rf"(?i)(?<!\w)(?:plus[ -]+)?{_DIGIT}(?:[ -]+(?:{_DIGIT}|[0-
 _AT, _DOT = "(?:at|ät|arroba|arobase)", "(?:dot|punkt|point|punto)"
 BRACKETED_AT = re.compile(rf"(?i) ?[(\[{{<] ?(?:{_AT}|@) ?[)\]}}>] ?")
 BRACKETED_DOT = re.compile(rf"(?i) ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>] ?")
-# Bare words are a disguise only as a whole address: name at host dot domain.
-BARE_ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9]) {_AT} [a-z0-9-]+(?: {_DOT} [a-z0-9-]+)+(?!\w)|(?<=[a-z0-9])@[a-z0-9-]+(?: {_DOT} [a-z0-9-]+)+(?!\w)")
+# Bare words are a disguise only as a whole address, name at host dot domain, under one of these domains.
+_TOP = "(?:com|org|net|edu|gov|info|biz|eu|de|fr|es|uk|io)"
+BARE_ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9])(?: {_AT} |@)[a-z0-9-]+(?: {_DOT} [a-z0-9-]+)* {_DOT} {_TOP}(?!\w)")
 
 
 def _foreign() -> dict[int, str]:
