@@ -1,33 +1 @@
 """Column expressions for text cleaning and measuring."""
-
-from disruptext.functions.text import (
-    char_count,
-    concat_fields,
-    html_to_text,
-    join_words,
-    label_from_flag,
-    letters_only,
-    normalize_text,
-    snippet,
-    split_words,
-    squeeze_whitespace,
-    to_double_or_zero,
-    token_count,
-    word_count,
-)
-
-__all__ = [
-    "char_count",
-    "concat_fields",
-    "html_to_text",
-    "join_words",
-    "label_from_flag",
-    "letters_only",
-    "normalize_text",
-    "snippet",
-    "split_words",
-    "squeeze_whitespace",
-    "to_double_or_zero",
-    "token_count",
-    "word_count",
-]

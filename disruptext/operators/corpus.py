@@ -22,7 +22,6 @@ from disruptext.functions.text import (
 )
 from disruptext.operators.documents import (
     chunk_texts,
-    spread,
     to_long,
     token_documents,
     topic_flags,
@@ -156,12 +155,12 @@ def lemma_term_counts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon
 def dictionary_term_counts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
     """alert_id, term, n: each alert's dictionary-corpus terms as the tokeniser sees them.
 
-    Terms are the lower-cased whitespace-separated tokens of the text, counted per alert from
+    Terms are the whitespace-separated tokens of the text, counted per alert from
     the bounded chunk texts, so the text of an alert with a large share of all entries is never
     built. Alerts missing from the alerts table are left out.
     """
     chunks = chunk_texts(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
-    terms = F.explode(F.split(F.lower(F.col("text")), "\\s+")).alias("term")
+    terms = F.explode(F.split("text", "\\s+")).alias("term")
     per = chunks.select("alert_id", terms).where(F.col("term") != "").groupBy("alert_id", "term").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -182,9 +181,9 @@ def dictionary_bucket_counts(alerts: DataFrame, entries: DataFrame, dictionary:
 def _body_and_title(alerts: DataFrame, body: str, to_text=None) -> DataFrame:
     """Distinct alerts with the normalised tokens of a body column followed by those of the title.
 
-    The text work runs before the deduplicating shuffle, on a small input spread over all cores.
+    The text work runs before the deduplicating shuffle.
     """
-    raw = spread(alerts.select("alert_id", "title", body))
+    raw = alerts.select("alert_id", "title", body)
     text = to_text(F.col(body)) if to_text else F.col(body)
     tokens = F.concat(
         split_words(normalize_text(F.coalesce(text, F.lit("")))),
@@ -209,7 +208,7 @@ def description_corpus(alerts: DataFrame, categories: DataFrame, stop_words: Lex
 
 def html_lemma_corpus(alerts: DataFrame, lemmas: Lexicon) -> DataFrame:
     """alert_id, text: the lemmatised page text of every distinct alert, unlabelled."""
-    src = spread(alerts.select("alert_id", "html")).select(
+    src = alerts.select("alert_id", "html").select(
         "alert_id", split_words(normalize_text(F.coalesce(html_to_text(F.col("html")), F.lit("")))).alias("tokens")
     ).dropDuplicates(["alert_id"])
     return map_tokens(src, ["alert_id"], "tokens", lemmas, REPLACE).select("alert_id", join_words("tokens").alias("text"))

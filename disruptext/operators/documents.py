@@ -24,13 +24,11 @@ CHUNK_BITS = 10
 TITLE, ENTRY = 0, 1
 
 
-def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Column] | None = None,
-           spread_small: bool = False) -> DataFrame:
+def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Column] | None = None) -> DataFrame:
     """Titles and entries as one table of pieces: alert_id, kind, chunk, entry_id, piece.
 
     ``clean`` is applied to each piece before anything is shuffled, so the shuffle carries the
-    cleaned text rather than the raw one. With ``spread_small`` a small input is first spread
-    over all cores (see :func:`spread`), so that the cleaning itself runs in parallel.
+    cleaned text rather than the raw one.
     """
     titles = alerts.select(
         "alert_id",
@@ -47,33 +45,11 @@ def pieces(alerts: DataFrame, entries: DataFrame, clean: Callable[[Column], Colu
         F.col("entry").alias("piece"),
     )
     raw = titles.unionByName(ents)
-    if spread_small:
-        raw = spread(raw)
     if clean is None:
         return raw
     return raw.select("alert_id", "kind", "chunk", "entry_id", clean(F.col("piece")).alias("piece"))
 
 
-# An input of at most SPREAD_MAX_SPLITS splits (a couple of gigabytes at Spark's default split
-# size) is spread over up to SPREAD_FACTOR times as many partitions before CPU-heavy text work.
-SPREAD_MAX_SPLITS = 16
-SPREAD_FACTOR = 8
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over more cores when it was read as only a few splits.
-
-    Token and regex work runs before the first shuffle; a small input read as one or two splits
-    would otherwise leave most cores idle. Inputs with more splits than that, or with as many
-    splits as there are cores, are left as they are and cost no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n >= cores or n > SPREAD_MAX_SPLITS:
-        return df
-    return df.repartition(min(cores, n * SPREAD_FACTOR))
-
-
 def _chunks(p: DataFrame) -> DataFrame:
     """One row per (alert_id, kind, chunk): its distinct pieces sorted by entry id."""
     return p.groupBy("alert_id", "kind", "chunk").agg(
@@ -136,7 +112,7 @@ def chunk_texts(
         alerts = spark.createDataFrame([], "alert_id long, title string")
     if entries is None:
         entries = spark.createDataFrame([], "alert_id long, entry_id long, entry string")
-    p = pieces(alerts, entries, clean, spread_small=True)
+    p = pieces(alerts, entries, clean)
     exploded = p.select(
         "alert_id", "kind", "chunk", "entry_id", F.posexplode_outer(split_words(F.col("piece"))).alias("_pos", "_t0")
     )

@@ -15,8 +15,8 @@ GROUP = ["topic", "model", "variant"]
 
 # Resolution of the monotone score buckets used to split the AUC ranking, per unit of
 # sign(s) * log(1 + |s|); probabilities in [0, 1] span about 0.69 units.
-AUC_BUCKETS_PER_UNIT = 1 << 16
-APPROX_AUC_BUCKETS_PER_UNIT = 1 << 15
+AUC_BUCKETS_PER_UNIT = 1 << 12
+APPROX_AUC_BUCKETS_PER_UNIT = 1 << 11
 
 
 def _c(x) -> Column:
@@ -124,8 +124,13 @@ def weighted_f1(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _score_bucket(score: Column, per_unit: int) -> Column:
-    """A bucket number that never decreases as the score grows, for any real score."""
-    g = F.signum(score) * F.log1p(F.abs(score))
+    """A bucket number that never decreases as the score grows, for any real score.
+
+    Probabilities are cut by their log odds, so scores crowded near 0 or 1 still fall into many
+    buckets; log odds of doubles lie within 1000 of zero, and other scores beyond that.
+    """
+    odds = F.log(score) - F.log1p(-score)
+    g = F.when(score <= 0, -1000 - F.log1p(-score)).when(score >= 1, 1000 + F.log(score)).otherwise(odds)
     return F.floor(g * per_unit).cast("long")
 
 
@@ -170,9 +175,10 @@ def approx_area_under_roc(df: DataFrame, by: list[str], score: str = "score", la
 
 
 def _auc_from_pairs(j: DataFrame, by: list[str], neg_below: Column) -> DataFrame:
-    wins = F.col("pos") * (neg_below + 0.5 * F.col("neg"))
+    # products of two counts are doubles: for large groups they exceed a bigint
+    wins = F.col("pos").cast("double") * (neg_below + 0.5 * F.col("neg"))
     agg = j.groupBy(*by).agg(
-        F.sum(wins).alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("q")
+        F.sum(wins).alias("w"), F.sum("pos").cast("double").alias("p"), F.sum("neg").cast("double").alias("q")
     )
     return agg.select(
         *by, F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("w") / (F.col("p") * F.col("q"))).alias("auc")

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -79,8 +79,8 @@ SVM_DEFAULT = Preset("svm", 600, linear_svm(), 75)
 
 
 def feature_stages(num_features: int, text: str = "text", features: str = "features"):
-    """Tokeniser (lower case, split at whitespace runs) and raw term counts in hashed buckets."""
-    tok = RegexTokenizer(inputCol=text, outputCol="_words", pattern="\\s+", gaps=True, toLowercase=True)
+    """Tokeniser (split at whitespace runs, case kept) and raw term counts in hashed buckets."""
+    tok = RegexTokenizer(inputCol=text, outputCol="_words", pattern="\\s+", gaps=True, toLowercase=False)
     tf = HashingTF(inputCol="_words", outputCol=features, numFeatures=num_features)
     return [tok, tf]
 
@@ -127,11 +127,6 @@ def fit_topics(train: DataFrame, topics: list[str], make: Callable[[str, str], o
         return dict(pool.map(fit, topics))
 
 
-def text_pipeline(classifier, num_features: int, text: str = "text") -> Pipeline:
-    """Tokeniser, hasher and classifier chained into one estimator over raw text."""
-    return Pipeline(stages=[*feature_stages(num_features, text, classifier.getFeaturesCol()), classifier])
-
-
 def save_model(model: PipelineModel, root: str, topic: str, algo: str) -> str:
     """Store a topic's model under ``root/algo/topic``, replacing an earlier one; returns the path."""
     path = f"{root.rstrip('/')}/{algo}/{topic}"
@@ -225,9 +220,12 @@ def naive_bayes(train_counts: DataFrame, test_counts: DataFrame, labels: DataFra
     return res.select("id", "topic", "label", F.when(s1 > s0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
-def kmeans_clusters(points: DataFrame, k: int = 2, seed: int = 1, features: str = "features", max_iter: int = 20):
-    """Fit k-means (squared Euclidean) and return (model, points with an int cluster column)."""
-    model = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter).fit(points)
+def kmeans_clusters(points: DataFrame, k: int = 2, seed: int = 1, features: str = "features", max_iter: int = 10_000):
+    """Fit k-means (squared Euclidean) and return (model, points with an int cluster column).
+
+    ``max_iter`` only guards against endless runs; the fit ends when the centres stand still.
+    """
+    model = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=0.0).fit(points)
     return model, model.transform(points).withColumn("cluster", F.col("cluster").cast("int"))
 
 
@@ -238,12 +236,13 @@ def cluster_sse(assigned: DataFrame, key: str, cells: DataFrame) -> DataFrame:
     add up to sum(||x||^2) - sum_j S_j^2 / n, so only per-(cluster, bucket) sums are needed.
     """
     with_c = cells.join(assigned.select(key, "cluster"), key)
-    sq = with_c.groupBy("cluster").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
+    n, s = F.col("n").cast("double"), F.col("s").cast("double")
+    sq = with_c.groupBy("cluster").agg(F.sum(n * n).alias("sq"))
     sj = with_c.groupBy("cluster", "bucket").agg(F.sum("n").alias("s"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    cent = sj.join(sizes, "cluster").groupBy("cluster").agg(F.sum(F.col("s") * F.col("s") / F.col("n")).alias("c"))
+    cent = sj.join(sizes, "cluster").groupBy("cluster").agg(F.sum(s * s / n).alias("c"))
     per = sizes.join(sq, "cluster", "left").join(cent, "cluster", "left").select(
-        "cluster", "n", (F.coalesce("sq", F.lit(0)) - F.coalesce("c", F.lit(0.0))).cast("double").alias("sse")
+        "cluster", "n", (F.coalesce("sq", F.lit(0.0)) - F.coalesce("c", F.lit(0.0))).cast("double").alias("sse")
     )
     # k rows, so the total is a window over the cluster rows themselves.
     return per.withColumn("total_sse", F.sum("sse").over(Window.partitionBy()))

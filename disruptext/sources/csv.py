@@ -42,8 +42,12 @@ def read_corpus_csv(spark: SparkSession, path: str, schema: str | StructType | N
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV whose column types are inferred from the data (an extra pass over the file)."""
-    return _reader(spark).option("inferSchema", "true").csv(path)
+    """A headed CSV whose column types are inferred from the data (an extra pass over the file).
+
+    Whole numbers are bigint, whatever their size, so the type does not change as the data grows.
+    """
+    df = _reader(spark).option("inferSchema", "true").csv(path)
+    return df.withColumns({name: df[name].cast("bigint") for name, kind in df.dtypes if kind == "int"})
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", quote_all: bool = False) -> None:

@@ -12,17 +12,6 @@ INFRASTRUCTURE_TOPICS = {"idrico": 48, "stradale": 49, "telecomunicazioni": 50,
 
 TOPICS = [*CAUSE_TOPICS, *INFRASTRUCTURE_TOPICS]
 
-# Column names of the logistic flags in the classification history, per topic.
-HISTORY_FLAG = {
-    "guasto": "guasto",
-    "manutenzione": "manutenzione",
-    "maltempo": "maltempo",
-    "idrico": "idrica",
-    "stradale": "stradale",
-    "telecomunicazioni": "telecomunicazioni",
-    "elettrico": "elettrica",
-}
-
 # Order of the seven logistic flag columns in the classification history table.
 HISTORY_FLAGS = ["maltempo", "manutenzione", "guasto", "idrica", "stradale", "telecomunicazioni", "elettrica"]
 HISTORY_FLAGS_2 = [f + "2" for f in HISTORY_FLAGS]

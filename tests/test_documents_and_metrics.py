@@ -123,3 +123,16 @@ def test_named_metrics_agree_with_cells(spark):
     assert round(M.recall(other, ["topic"], label=0.0).first()["recall"], 4) == 0.9888
     assert round(M.false_positive_rate(other, ["topic"], label=0.0).first()["fpr"], 4) == 0.1730
     assert 0.0 <= M.weighted_f1(df, ["topic"]).first()["f1"] <= 1.0
+
+
+def test_auc_of_scores_crowded_near_zero(spark):
+    rows = [("t", k * 1e-8, float(k > 500)) for k in range(1, 1001)]
+    df = spark.createDataFrame(rows, "topic string, score double, label double")
+    assert M.area_under_roc(df, ["topic"]).first()["auc"] == 1.0
+    assert M.approx_area_under_roc(df, ["topic"]).first()["auc"] > 0.99
+
+
+def test_auc_of_groups_with_billions_of_rows(spark):
+    n = 4_000_000_000
+    counts = spark.createDataFrame([("t", n, 0, n), ("t", 0, n, 0)], "topic string, pos long, neg long, below long")
+    assert M._auc_from_pairs(counts, ["topic"], F.col("below")).first()["auc"] == 1.0

@@ -43,7 +43,7 @@ def test_csv_round_trip_keeps_commas_quotes_newlines(spark, tmp_path):
     back = {r["id"]: r["notizia"] for r in CSV.read_corpus_csv(spark, path).collect()}
     assert back == {str(k): v for k, v in rows}
     typed = CSV.read_csv_inferred(spark, path)
-    assert dict(typed.dtypes)["id"] in ("int", "bigint")
+    assert dict(typed.dtypes)["id"] == "bigint"
 
 
 def test_topic_corpora_round_trip(spark, tmp_path):
