@@ -180,10 +180,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     per_record = Window.partitionBy("path", "record")
     broken = known.withColumn("n", F.count("*").over(per_record)).where("n > 1").drop("n").checkpoint()
     pieces = _pieces(spark, path)
+    if broken.isEmpty():
+        # every piece is a record, so no payload needs to be shuffled
+        return _records(pieces.select("value"))
     key = ["path", "split", "at"]
     whole = pieces.join(broken.select(key), key, "left_anti").select("value")
-    if broken.isEmpty():
-        return _records(whole)
     parts = pieces.join(broken, key).groupBy("path", "record").agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"))
     border = F.lit(BORDER).cast("binary")
     joined = F.aggregate("parts", F.lit(None).cast("binary"), lambda done, part: F.when(done.isNull(), part["value"]).otherwise(F.concat(done, border, part["value"])))
