@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 GROUP = ["topic", "model", "variant"]
 
-# Resolution of the monotone score buckets used to split the AUC ranking, per unit of
-# sign(s) * log(1 + |s|); probabilities in [0, 1] span about 0.69 units.
+# Resolution of the monotone score buckets used to split the AUC ranking, per unit of log odds.
 AUC_BUCKETS_PER_UNIT = 1 << 12
 APPROX_AUC_BUCKETS_PER_UNIT = 1 << 11
 
