@@ -9,12 +9,13 @@ candidates that a chain of links reaches; all others lie inside a payload.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from disruptext.session import shared_root
+from disruptext.session import run_dir, shared_root
 
 VERSION = "WARC/1."
 # A record ends with two line breaks; before the next one's version they mark a candidate border.
@@ -29,10 +30,18 @@ def assign_types(pages: DataFrame, page_id: str = "page_id", payload: str = "pay
 
     Of equal payloads of at least ``least`` bytes the page with the largest id is the response and
     has a null refers_to, as have all smaller payloads. Rows that repeat that id are responses too.
+
+    The digests that occur more than once are written to the session's shared folder first. Spark then
+    knows their size when it plans the join: few are broadcast, and no payload is shuffled; many are
+    joined by a shuffle on the digest.
     """
+    spark = pages.sparkSession
     told = pages.withColumns({"digest": F.sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")})
     large = told.where(F.col("payload_bytes") >= least)
     copied = large.groupBy("digest").agg(F.max(page_id).alias("_response"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    place = run_dir(spark, "copied-payloads", uuid4().hex)
+    copied.write.parquet(place)
+    copied = spark.read.schema(copied.schema).parquet(place)
     return told.join(copied, "digest", "left").withColumn("refers_to", F.when(~F.col("_response").eqNullSafe(F.col(page_id)), F.col("_response"))).drop("_response")
 
 
