@@ -14,6 +14,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from disruptext.session import run_dir, shared_root
 
@@ -58,7 +59,8 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
     revisit = F.col("refers_to").isNotNull()
     # a line break in a URL would end its header
     target = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", " ")
-    block = F.concat(F.lit(HTTP_HEADERS), F.col("payload_bytes"), F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col(payload)))
+    http = F.concat(F.lit(HTTP_HEADERS), F.col("payload_bytes"), F.lit("\r\n\r\n"))
+    stored = F.when(revisit, 0).otherwise(F.col("payload_bytes"))
     headers = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
@@ -69,10 +71,10 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.lit("Content-Type: application/http; msgtype=response"),
-        F.concat(F.lit("Content-Length: "), F.octet_length(block)),
+        F.concat(F.lit("Content-Length: "), F.octet_length(http) + stored),
     )
     # the writer ends each record with the two line breaks that close it
-    pages.select(F.concat(headers, F.lit("\r\n\r\n"), block)).write.option("lineSep", "\r\n\r\n").text(path)
+    pages.select(F.concat(headers, F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(F.col(payload)))).write.option("lineSep", "\r\n\r\n").text(path)
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,15 +91,18 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The archives cut at every candidate border: path, split, value, size, at."""
-    raw = spark.read.option("lineSep", BORDER).text(path)
-    pieces = raw.select(
+    """The archives cut at every candidate border: path, split, value, size."""
+    return spark.read.option("lineSep", BORDER).text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("value"),
         F.octet_length("value").cast("long").alias("size"),
     )
-    return pieces.mapInArrow(_placed, "path string, split long, value binary, size long, at long")
+
+
+def _with_places(pieces: DataFrame) -> DataFrame:
+    """``pieces``, in the order in which their tasks read them, with at."""
+    return pieces.mapInArrow(_placed, StructType([*pieces.schema.fields, StructField("at", LongType())]))
 
 
 def _head(value: Column) -> Column:
@@ -118,7 +123,9 @@ def candidate_links(pieces: DataFrame) -> DataFrame:
     """
     head = _head(F.col("value"))
     length = F.octet_length(head) + 4 + F.expr("try_cast(length as bigint)") + len(BORDER)
-    told = pieces.withColumn("length", _field(head, "Content-Length")).select("path", "split", "at", "size", length.alias("length"))
+    # payloads stay behind: only their sizes are needed to place the pieces
+    told = pieces.withColumn("length", _field(head, "Content-Length")).select("path", "split", "size", length.alias("length"))
+    told = _with_places(told)
     before = Window.partitionBy("path").orderBy("split", "at").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.col("size") + len(BORDER)).over(before), F.lit(0))
     return told.withColumn("start", start).select("path", "split", "at", "start", (F.col("start") + F.col("length")).alias("next"))
@@ -184,7 +191,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     record with a wrong length is part of that record. An empty folder gives no records.
     """
     shared_root(spark)
-    known = reachable(candidate_links(_pieces(spark, path)))
+    known = reachable(candidate_links(_pieces(spark, path)).checkpoint())
     # records that a border inside their payload has cut into several pieces
     per_record = Window.partitionBy("path", "record")
     broken = known.withColumn("n", F.count("*").over(per_record)).where("n > 1").drop("n").checkpoint()
@@ -192,6 +199,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     if broken.isEmpty():
         # every piece is a record, so no payload needs to be shuffled
         return _records(pieces.select("value"))
+    pieces = _with_places(pieces)
     key = ["path", "split", "at"]
     whole = pieces.join(broken.select(key), key, "left_anti").select("value")
     parts = pieces.join(broken, key).groupBy("path", "record").agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"))
