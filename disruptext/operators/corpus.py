@@ -135,21 +135,23 @@ def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemm
     return drop_empty_documents(docs)
 
 
-def lemma_term_counts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
-    """alert_id, term, n: token counts of the lemma corpus per alert, without building its texts.
+def _of_known_alerts(chunks: DataFrame, alerts: DataFrame) -> DataFrame:
+    return chunks.select("alert_id", "text").join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
 
-    Counts add up over the chunks of an alert, so they are taken from the bounded chunk texts
-    and summed per (alert, term): even an alert holding a large share of all entries yields at
-    most one row per distinct word, and its whole text is never built as one value. Alerts
-    missing from the alerts table are left out; alerts whose text is empty have no tokens.
+
+def lemma_chunks(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
+    """alert_id, text: the lemma corpus in pieces of bounded size, to count its tokens.
+
+    An alert may hold a large share of all entries; its whole text is never built. Alerts missing
+    from the alerts table are left out.
     """
-    chunks = chunk_texts(
-        alerts, entries, lambda c: letters_only(normalize_text(c)), [(stop_words, REMOVE), (lemmas, REPLACE)]
-    )
-    per = chunks.select("alert_id", F.explode(split_words("text")).alias("term")).groupBy("alert_id", "term").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per.join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
+    steps = [(stop_words, REMOVE), (lemmas, REPLACE)]
+    return _of_known_alerts(chunk_texts(alerts, entries, lambda c: letters_only(normalize_text(c)), steps), alerts)
+
+
+def document_chunks(alerts: DataFrame, entries: DataFrame) -> DataFrame:
+    """alert_id, text: the normalised alert documents in pieces of bounded size."""
+    return _of_known_alerts(chunk_texts(alerts, entries, lambda c: normalize_text(c), []), alerts)
 
 
 def dictionary_term_counts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +25,6 @@ def term_frequencies(texts: DataFrame, text: str = "text") -> DataFrame:
     return texts.select(F.explode(split_words(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sum_term_counts(counts: DataFrame) -> DataFrame:
-    """term, n: per-document term counts summed over all documents (partially, map-side)."""
-    return counts.groupBy("term").agg(F.sum("n").cast("long").alias("n"))
-
-
 def stem_frequencies(texts: DataFrame, text: str = "text", suffixes: list[str] = STEM_SUFFIXES,
                      min_stem: int = MIN_STEM) -> DataFrame:
     """stem, n: token counts merged by stem; stems are computed once per distinct token.
@@ -84,50 +78,16 @@ def expand_dictionary(vocabulary: DataFrame, lemmas: DataFrame) -> DataFrame:
     return rows.select((F.col("off") + F.col("pos")).cast("long").alias("ord"), "form", F.col("term").alias("lemma"))
 
 
-def heavy_hitters(texts: DataFrame, text: str = "text", support: float = 1e-3, error: float = 5e-4,
-                  weight: str | None = None) -> DataFrame:
+def heavy_hitters(texts: DataFrame, text: str = "text", support: float = 1e-3, error: float = 5e-4) -> DataFrame:
     """term, n_est for every term with count >= support * T among T tokens, n_est within error * T.
 
-    ``texts`` holds space-separated texts in ``text``, or, with ``weight``, one term per row in
-    ``text`` and its count in ``weight`` (for example counts per document). Each task counts its
-    own tokens and keeps a Misra-Gries summary of ``ceil(1/error)`` counters: every count minus
-    the next-largest count outside the summary. Summaries merge by addition, their total error
-    stays below T / (counters + 1), and only the summaries are shuffled, never a count for every
-    term of the corpus. Terms are returned when their estimate reaches ``support * T`` minus
-    that error, which keeps every frequent term and no term below ``(support - error) * T``.
+    Each task keeps a frequent-items sketch of bounded size, and only the sketches are shuffled,
+    never a count for every term. A sketch overstates a count by at most 3.5 * T over its size, so
+    no term below (support - error) * T is returned.
     """
-    counters = int(math.ceil(1.0 / error))
-
-    def local_counts(pdf: pd.DataFrame) -> pd.Series:
-        if weight is not None:
-            rows = pdf[pdf[text].notna()]
-            return rows.groupby(text)[weight].sum()
-        toks = pdf[text].fillna("").str.split(" ").explode()
-        return toks[toks.notna() & (toks != "")].value_counts()
-
-    def summarise(batches):
-        local = None
-        for pdf in batches:
-            vc = local_counts(pdf)
-            local = vc if local is None else local.add(vc, fill_value=0)
-        total = int(local.sum()) if local is not None else 0
-        if local is None or local.empty:
-            yield pd.DataFrame({"term": pd.Series([None], dtype=object), "n": [0], "total": [total]})
-            return
-        local = local.sort_values(ascending=False)
-        cut = int(local.iloc[counters]) if len(local) > counters else 0
-        kept = local.iloc[:counters]
-        kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"term": kept.index.astype(object), "n": kept.values.astype("int64"), "total": 0})
-        yield pd.concat([out, pd.DataFrame({"term": [None], "n": [0], "total": [total]})], ignore_index=True)
-
-    cols = [text] if weight is None else [text, weight]
-    summaries = texts.select(*cols).mapInPandas(summarise, "term string, n long, total long")
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    merged = merged.checkpoint() if texts.sparkSession.sparkContext.getCheckpointDir() else merged
-    t = merged.where(F.col("term").isNull()).select("total").first()
-    tokens = int(t["total"]) if t and t["total"] is not None else 0
-    threshold = support * tokens - tokens / (counters + 1)
-    return merged.where(F.col("term").isNotNull() & (F.col("n") >= F.lit(max(threshold, 1e-9)))).select(
-        "term", F.col("n").alias("n_est")
-    )
+    size = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - error))
+    terms = texts.select(F.explode(split_words(text)).alias("term"))
+    sketch = terms.agg(F.expr(f"approx_top_k(term, {most}, {size})").alias("top"), F.count("*").alias("total"))
+    found = sketch.select(F.explode("top").alias("top"), "total").where(F.col("top.count") >= support * F.col("total"))
+    return found.select(F.col("top.item").alias("term"), F.col("top.count").alias("n_est"))

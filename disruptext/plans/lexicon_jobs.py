@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from disruptext.functions.text import normalize_text
 from disruptext.operators import corpus as C
 from disruptext.operators import lexicon as L
-from disruptext.operators.documents import assemble_documents
 from disruptext.operators.documents import dictionary_coverage as coverage_per_alert
 from disruptext.operators.split import hash_bucket
 from disruptext.plans.corpus_jobs import ALERT_DOCUMENTS_SQL, LEMMA_TEXT_SQL
-from disruptext.session import data_tag, run_dir
+from disruptext.session import data_tag, run_dir, shared_root
 from disruptext.sources.lexicon import write_lexicon
 from disruptext.sources.tables import Tables
 
 
-def _lemma_counts(t: Tables) -> DataFrame:
-    return C.lemma_term_counts(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
+def _lemma_chunks(t: Tables) -> DataFrame:
+    return C.lemma_chunks(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
 
 
 def expand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ EXPAND_VOCABULARY_SQL = _expand_sql("SELECT rank, term FROM vocabulary")
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every lemma across the lemma corpus, once per alert."""
-    return L.sum_term_counts(_lemma_counts(Tables(spark, data_dir)))
+    return L.term_frequencies(_lemma_chunks(Tables(spark, data_dir)))
 
 
 TERM_FREQUENCIES_SQL = f"""
@@ -55,8 +53,8 @@ GROUP BY term
 
 def stem_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of word stems across the normalised alert documents."""
-    docs = assemble_documents(Tables(spark, data_dir).alerts, Tables(spark, data_dir).alert_entries)
-    return L.stem_frequencies(docs.select(normalize_text("document").alias("text")))
+    t = Tables(spark, data_dir)
+    return L.stem_frequencies(C.document_chunks(t.alerts, t.alert_entries))
 
 
 STEM_FREQUENCIES_SQL = f"""
@@ -74,7 +72,7 @@ FROM s GROUP BY 1
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 245, min_count: int = 1) -> DataFrame:
     """The most frequent corpus lemmas as a ranked vocabulary of fixed size."""
-    return L.top_terms(L.sum_term_counts(_lemma_counts(Tables(spark, data_dir))), k, min_count)
+    return L.top_terms(L.term_frequencies(_lemma_chunks(Tables(spark, data_dir))), k, min_count)
 
 
 TOP_TERMS_SQL = f"""
@@ -86,8 +84,10 @@ FROM ({TERM_FREQUENCIES_SQL}) WHERE n >= 1 ORDER BY n DESC, term LIMIT 245
 def training_split_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expanded dictionary built from training-split documents only."""
     t = Tables(spark, data_dir)
-    train = _lemma_counts(t).where(hash_bucket("alert_id", 1234) < 75)
-    ranked = L.top_terms(L.sum_term_counts(train), 245, 1)
+    train = _lemma_chunks(t).where(hash_bucket("alert_id", 1234) < 75)
+    shared_root(spark)
+    # the expansion reads the ranked terms several times
+    ranked = L.top_terms(L.term_frequencies(train), 245, 1).checkpoint()
     return L.expand_dictionary(ranked, t.lemma_pairs)
 
 
@@ -118,6 +118,4 @@ FROM tok, forms
 
 def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent lemmas of the lemma corpus with counts within T/2000, from mergeable summaries."""
-    counts = _lemma_counts(Tables(spark, data_dir))
-    return L.heavy_hitters(counts, "term", support=1e-3, error=5e-4, weight="n")
-
+    return L.heavy_hitters(_lemma_chunks(Tables(spark, data_dir)), support=1e-3, error=5e-4)

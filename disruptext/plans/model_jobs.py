@@ -171,27 +171,26 @@ def train_naive_bayes(spark: SparkSession, data_dir: str, topics: list[str] = TO
     return MD.naive_bayes(train, test, labels, topics, num_features)
 
 
-def _kmeans(spark: SparkSession, data_dir: str):
-    t = Tables(spark, data_dir)
-    corpus = _wide_corpus(t).select("id", "text")
-    feats = MD.materialize(MD.featurize(corpus, 600), _folder(spark, data_dir, "features", "kmeans"))
-    model, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
-    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
-    cells = C.term_buckets(terms, 600).withColumnRenamed("alert_id", "id")
-    return cells, assigned
-
-
 def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two k-means clusters of the corpus documents by their 600 hashed term counts."""
-    _, assigned = _kmeans(spark, data_dir)
-    return assigned.select(F.col("id").alias("alert_id"), "cluster")
+    """Two k-means clusters of the corpus documents by their 600 hashed term counts.
+
+    The assignment is kept in the run's folder, where cluster_summary finds it.
+    """
+    corpus = _wide_corpus(Tables(spark, data_dir)).select("id", "text")
+    feats = MD.materialize(MD.featurize(corpus, 600), _folder(spark, data_dir, "features", "kmeans"))
+    _, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
+    kept = MD.materialize(assigned.select(F.col("id").alias("alert_id"), "cluster"), _folder(spark, data_dir, "clusters"))
+    feats.unpersist()
+    return kept
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and within-cluster sum of squared errors of each k-means cluster."""
-    cells, assigned = _kmeans(spark, data_dir)
-    a = MD.materialize(assigned.select("id", "cluster"), _folder(spark, data_dir, "features", "kmeans_assigned"))
-    return MD.cluster_sse(a, "id", cells)
+    """Size and within-cluster sum of squared errors of each cluster that cluster_kmeans found in this run."""
+    t = Tables(spark, data_dir)
+    saved = _folder(spark, data_dir, "clusters")
+    assigned = spark.read.parquet(saved) if path_exists(spark, f"{saved}/_SUCCESS") else cluster_kmeans(spark, data_dir)
+    terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    return MD.cluster_sse(assigned, "alert_id", C.term_buckets(terms, 600))
 
 
 def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +214,14 @@ def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def load_models(spark: SparkSession, data_dir: str, algo: str, topics: list[str] = TOPICS) -> dict[str, PipelineModel]:
-    """The saved whole-chain models of one algorithm, training them first if this run has none."""
+def load_models(spark: SparkSession, data_dir: str, algo: str, topics: list[str] = TOPICS,
+                saved: str | None = None) -> dict[str, PipelineModel]:
+    """The whole-chain models of one algorithm saved in the folder ``saved``, such as an earlier run's ``models_root``.
+
+    Without a folder they are this run's models, trained first if there are none.
+    """
+    if saved is not None:
+        return {x: MD.load_model(saved, x, algo) for x in topics}
     paths = {x: model_path(spark, data_dir, algo, x) for x in topics}
     if not all(path_exists(spark, p) for p in paths.values()):
         trainer = {"logistic": train_logistic_topics, "perceptron": train_perceptron_topics}[algo]

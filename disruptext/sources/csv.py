@@ -100,6 +100,10 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     write_csv(df.select(*keep).coalesce(1), path, mode)
 
 
-def merge_shards(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """All shard corpora under ``paths`` (folders or globs) read together, duplicates kept."""
-    return read_topic_corpora(spark, paths)
+def merge_shards(spark: SparkSession, shards: str | list[str], path: str) -> DataFrame:
+    """Write all shard corpora under ``shards`` as one corpus per topic in the new folder ``path``.
+
+    Returns the merged corpora as read from ``path``; duplicates are kept.
+    """
+    write_topic_corpora(read_topic_corpora(spark, shards), path)
+    return read_topic_corpora(spark, path)

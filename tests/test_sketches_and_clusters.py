@@ -28,17 +28,17 @@ def test_heavy_hitters_within_bounds(spark):
     assert all(abs(got[w] - exact[w]) <= total / 2000 for w in got)
 
 
-def test_heavy_hitters_from_weighted_counts(spark):
-    # Made-up per-document term counts, with one very frequent term split over many rows.
+def test_heavy_hitters_with_one_hot_term(spark):
+    # Made-up repeated terms, with one very frequent term split over many rows.
     rnd = random.Random(5)
     rows = [("hot", 7)] * 300 + [(f"t{rnd.randint(0, 2000)}", rnd.randint(1, 4)) for _ in range(5000)] + [(None, 3)]
-    df = spark.createDataFrame(rows, "term string, n long").repartition(9)
+    df = spark.createDataFrame([(" ".join([t] * n) if t else None,) for t, n in rows], "term string").repartition(9)
     exact = Counter()
     for t, n in rows:
         if t is not None:
             exact[t] += n
     total = sum(exact.values())
-    got = {r["term"]: r["n_est"] for r in heavy_hitters(df, "term", support=1e-3, error=5e-4, weight="n").collect()}
+    got = {r["term"]: r["n_est"] for r in heavy_hitters(df, "term", support=1e-3, error=5e-4).collect()}
     assert all(w in got for w, n in exact.items() if n >= total / 1000)
     assert all(exact[w] >= total / 2000 and abs(got[w] - exact[w]) <= total / 2000 for w in got)
 
