@@ -184,6 +184,48 @@ def _auc_from_pairs(j: DataFrame, by: list[str], neg_below: Column) -> DataFrame
     )
 
 
+def best_thresholds(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
+                    per_unit: int = AUC_BUCKETS_PER_UNIT) -> DataFrame:
+    """by, threshold, f1, precision, recall, f1_default: the score from which on predicting 1 gives the best F1.
+
+    Equal F1 values go to the highest score. f1_default is the F1 of predicting 1 above 0.5. Groups
+    without a positive row are left out. As for the exact AUC, no group's scores are ranked in one
+    task: rows are counted per score, and counts above a score are those of higher buckets plus a
+    running sum inside its own.
+    """
+    s, lab = F.col(score), F.col(label)
+    per_score = df.groupBy(*by, score).agg(F.count_if(lab == 1.0).alias("pos"), F.count("*").alias("n"))
+    per_score = per_score.withColumn("b", _score_bucket(s, per_unit))
+    above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = per_score.groupBy(*by, "b").agg(
+        F.sum("pos").alias("bp"), F.sum("n").alias("bn"),
+        F.sum(F.when(s > 0.5, F.col("pos")).otherwise(0)).alias("dp"), F.sum(F.when(s > 0.5, F.col("n")).otherwise(0)).alias("dn"),
+    )
+    group = Window.partitionBy(*by)
+    buckets = buckets.select(
+        *by, "b", F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("ap"), F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("an"),
+        F.sum("bp").over(group).alias("all_pos"), F.sum("dp").over(group).alias("dp"), F.sum("dn").over(group).alias("dn"),
+    ).where("all_pos > 0")
+    higher = Window.partitionBy(*by, "b").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_score.withColumn("wp", F.sum("pos").over(higher)).withColumn("wn", F.sum("n").over(higher)).join(buckets, [*by, "b"])
+    ranked = ranked.select(*by, score, "all_pos", "dp", "dn", (F.col("ap") + F.col("wp")).alias("tp"), (F.col("an") + F.col("wn")).alias("said"))
+    # F1 as 36 decimal places in two whole numbers, so that close fractions of large counts compare exactly
+    whole = "cast(2 * tp as decimal(19, 0)) * cast(1000000000000000000 as decimal(19, 0))"
+    size = "cast(said + all_pos as decimal(19, 0))"
+    rest = f"cast(({whole}) % {size} as decimal(19, 0)) * cast(1000000000000000000 as decimal(19, 0))"
+    best = ranked.groupBy(*by).agg(F.max(F.struct(
+        F.expr(f"({whole}) div {size}").alias("high"), F.expr(f"({rest}) div {size}").alias("low"), F.col(score).alias("threshold"),
+        "tp", "said", "all_pos", "dp", "dn",
+    )).alias("m")).select(*by, "m.*")
+    return best.select(
+        *by, "threshold",
+        (2 * F.col("tp") / (F.col("said") + F.col("all_pos"))).alias("f1"),
+        (F.col("tp") / F.col("said")).alias("precision"),
+        (F.col("tp") / F.col("all_pos")).alias("recall"),
+        (2 * F.col("dp") / (F.col("dn") + F.col("all_pos"))).alias("f1_default"),
+    )
+
+
 def evaluation_report(scores: DataFrame, by: list[str] = GROUP) -> DataFrame:
     """One row per group present in ``scores``: counts, accuracy, class-1 recall and FPR, AUC."""
     distinct = scores.dropDuplicates()

@@ -21,23 +21,28 @@ EDITABLE = ["notizia", *HISTORY_FLAGS]
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def apply_edits(history: DataFrame, edits: DataFrame, editable: list[str] = EDITABLE) -> DataFrame:
-    """The history after a batch of edit requests, without scoring anything again.
+def latest_edits(edits: DataFrame, editable: list[str] = EDITABLE) -> DataFrame:
+    """One row per edited record: id, _deleted, _edited_at and the last non-null value of each column as _new_<column>.
 
-    Edits of a record apply in order of (edited_at, edit_id); exact copies count once. An
-    update replaces each non-null value and sets updated_at to its edited_at; a delete removes
-    the record, and later edits of it are ignored. The edits are aggregated per record with
-    ``max_by`` (partially, map-side) before one join with the history, so a record with a
-    great many edits is no special case.
+    Edits of a record count in order of (edited_at, edit_id); copies of an edit change nothing.
     """
-    e = edits.dropDuplicates()
     order = F.struct("edited_at", "edit_id")
     is_update = F.col("method").isin(UPDATE_METHODS)
-    per_record = e.groupBy(F.col("classification_id").alias("id")).agg(
-        F.bool_or(F.col("method") == DELETE_METHOD).alias("_deleted"),
+    return edits.groupBy(F.col("classification_id").alias("id")).agg(
+        F.coalesce(F.bool_or(F.col("method") == DELETE_METHOD), F.lit(False)).alias("_deleted"),
         F.max(F.when(is_update, F.col("edited_at"))).alias("_edited_at"),
         *[F.max_by(F.col(c), F.when(is_update & F.col(c).isNotNull(), order)).alias(f"_new_{c}") for c in editable],
     )
+
+
+def apply_edits(history: DataFrame, edits: DataFrame, editable: list[str] = EDITABLE) -> DataFrame:
+    """The history after a batch of edit requests, without scoring anything again.
+
+    An update replaces each non-null value and sets updated_at to its edited_at; a delete removes
+    the record, and later edits of it are ignored. The edits are aggregated per record (partially,
+    map-side) before one join with the history, so a record with a great many edits is no special case.
+    """
+    per_record = latest_edits(edits, editable)
     j = history.join(per_record, "id", "left")
     out = j.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     cols = []

@@ -17,6 +17,9 @@ HISTORY_FLAGS = ["maltempo", "manutenzione", "guasto", "idrica", "stradale", "te
 HISTORY_FLAGS_2 = [f + "2" for f in HISTORY_FLAGS]
 HISTORY_COLUMNS = ["id", "notizia", *HISTORY_FLAGS, *HISTORY_FLAGS_2, "created_at", "updated_at"]
 
+# The history's name for each topic's flag.
+HISTORY_NAMES = {t: {"idrico": "idrica", "elettrico": "elettrica"}.get(t, t) for t in TOPICS}
+
 MODELS = ["logistic", "perceptron"]
 
 # The fourteen scoring flags, <topic>_<model>, logistic first.

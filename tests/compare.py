@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,9 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:
+        # DuckDB hands dates to pandas as timestamps at midnight
+        return datetime(v.year, v.month, v.day)
     return v
 
 

@@ -136,3 +136,9 @@ def test_auc_of_groups_with_billions_of_rows(spark):
     n = 4_000_000_000
     counts = spark.createDataFrame([("t", n, 0, n), ("t", 0, n, 0)], "topic string, pos long, neg long, below long")
     assert M._auc_from_pairs(counts, ["topic"], F.col("below")).first()["auc"] == 1.0
+
+
+def test_best_threshold_of_a_small_ranking(spark):
+    rows = [("g", 0.9, 1.0), ("g", 0.6, 0.0), ("g", 0.4, 1.0), ("g", 0.1, 0.0), ("none", 0.7, 0.0)]
+    got = M.best_thresholds(spark.createDataFrame(rows, "g string, score double, label double"), ["g"]).collect()
+    assert [[round(x, 6) if isinstance(x, float) else x for x in r] for r in got] == [["g", 0.4, 0.8, 0.666667, 1.0, 0.5]]

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from disruptext.plans import corpus_jobs, history_jobs, io_jobs, lexicon_jobs, metric_jobs, text_jobs
+from disruptext.plans import corpus_jobs, history_jobs, insight_jobs, io_jobs, lexicon_jobs, metric_jobs, text_jobs
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -45,6 +45,9 @@ CASES = [
     for n in ["confusion_counts", "confusion_matrix", "confusion_percent", "accuracy_by_group", "recall_by_group",
               "false_positive_rate_by_group", "weighted_f1", "area_under_roc", "evaluation_report",
               "confusion_cell_rows", "misclassified_examples", "prediction_flags"]
+] + [
+    (n, getattr(insight_jobs, n), getattr(insight_jobs, n.upper() + "_SQL"))
+    for n in ["cause_infrastructure_report", "choose_thresholds", "evaluate_on_user_edits", "topic_term_association"]
 ] + [
     (n, getattr(text_jobs, n), getattr(text_jobs, n.upper() + "_SQL"))
     for n in ["html_to_text", "squeeze_whitespace", "normalize_text", "normalize_text_unicode", "letters_only",
