@@ -81,19 +81,6 @@ def dictionary_corpus(
     return _labelled(dictionary_texts(alerts, entries, dictionary), categories, infrastructures, TOPICS)
 
 
-def dictionary_corpus_wide(
-    alerts: DataFrame,
-    entries: DataFrame,
-    categories: DataFrame,
-    infrastructures: DataFrame,
-    dictionary: Lexicon,
-) -> DataFrame:
-    """The main corpus with one boolean column per topic: id, text and seven flags."""
-    texts = dictionary_texts(alerts, entries, dictionary)
-    flagged = topic_flags(texts.select("alert_id", "text"), categories, infrastructures)
-    return flagged.withColumnRenamed("alert_id", "id")
-
-
 def drop_empty_documents(df: DataFrame, text: str = "text") -> DataFrame:
     """Rows whose text has at least one token left after cleaning."""
     return df.where(token_count(text) > 0)
@@ -149,6 +136,11 @@ def lemma_chunks(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lem
     return _of_known_alerts(chunk_texts(alerts, entries, lambda c: letters_only(normalize_text(c)), steps), alerts)
 
 
+def dictionary_chunks(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
+    """alert_id, text: the dictionary corpus in pieces of bounded size, to count or hash its tokens."""
+    return _of_known_alerts(chunk_texts(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)]), alerts)
+
+
 def document_chunks(alerts: DataFrame, entries: DataFrame) -> DataFrame:
     """alert_id, text: the normalised alert documents in pieces of bounded size."""
     return _of_known_alerts(chunk_texts(alerts, entries, lambda c: normalize_text(c), []), alerts)
@@ -161,12 +153,9 @@ def dictionary_term_counts(alerts: DataFrame, entries: DataFrame, dictionary: Le
     the bounded chunk texts, so the text of an alert with a large share of all entries is never
     built. Alerts missing from the alerts table are left out.
     """
-    chunks = chunk_texts(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)])
     terms = F.explode(F.split("text", "\\s+")).alias("term")
-    per = chunks.select("alert_id", terms).where(F.col("term") != "").groupBy("alert_id", "term").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per.join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
+    tokens = dictionary_chunks(alerts, entries, dictionary).select("alert_id", terms).where(F.col("term") != "")
+    return tokens.groupBy("alert_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def term_buckets(term_counts: DataFrame, num_features: int, key: str = "alert_id") -> DataFrame:
@@ -175,11 +164,6 @@ def term_buckets(term_counts: DataFrame, num_features: int, key: str = "alert_id
     return term_counts.join(buckets, "term").groupBy(key, "bucket").agg(F.sum("n").alias("n"))
 
 
-def dictionary_bucket_counts(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon, num_features: int) -> DataFrame:
-    """alert_id, bucket, n: equal to HashingTF over each alert's dictionary-corpus text."""
-    return term_buckets(dictionary_term_counts(alerts, entries, dictionary), num_features)
-
-
 def _body_and_title(alerts: DataFrame, body: str, to_text=None) -> DataFrame:
     """Distinct alerts with the normalised tokens of a body column followed by those of the title.
 

@@ -19,22 +19,25 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from disruptext.functions.text import token_count
 from disruptext.operators import metrics as M
 
 
 @dataclass(frozen=True)
 class Preset:
-    """A classifier setting: hash width, estimator factory and training share of the split."""
+    """A classifier setting: hash width, estimator factory, training share of the split, shortest document."""
 
     name: str
     num_features: int
     make: Callable[[str, str], object]
     train_percent: int
+    min_tokens: int = 1
 
 
 def logistic(reg_param: float = 0.0028, max_iter: int = 10000, tol: float = 1e-3, threshold: float = 0.5):
@@ -77,6 +80,14 @@ LOGISTIC_FINAL = Preset("logistic", 600, logistic(), 75)
 PERCEPTRON_FINAL = Preset("perceptron", 246, perceptron([246, 500, 200, 70, 35, 10, 2]), 80)
 SVM_DEFAULT = Preset("svm", 600, linear_svm(), 75)
 
+# The settings that led to the final logistic one.
+LOGISTIC_PRESETS = [
+    Preset("first_trial", 5000, logistic(reg_param=0.01, max_iter=20, tol=1e-6), 75),
+    Preset("second_trial", 5000, logistic(reg_param=0.1, max_iter=20, tol=1e-6), 75),
+    Preset("long_documents", 498, logistic(), 75, min_tokens=31),
+    Preset("final", 600, logistic(), 75),
+]
+
 
 def feature_stages(num_features: int, text: str = "text", features: str = "features"):
     """Tokeniser (split at whitespace runs, case kept) and raw term counts in hashed buckets."""
@@ -93,16 +104,24 @@ def featurize(df: DataFrame, num_features: int, text: str = "text", features: st
     return src.drop("_words")
 
 
-def count_vectors(counts: DataFrame, key: str, num_features: int, out: str = "features") -> DataFrame:
-    """key and a vector of width ``num_features`` from (key, bucket, n) rows, one row per key.
+def document_features(chunks: DataFrame, widths: dict[str, int], key: str = "alert_id") -> DataFrame:
+    """key, n_tokens and one sparse vector of hashed term counts per entry of ``widths`` (column to width).
 
-    Each key has at most one row per bucket, so the gathered list is bounded by the width.
+    A document comes as rows (key, text), each a piece of it. Pieces are hashed where they lie and
+    their vectors summed, so the text of a document of any size is never put together. Documents
+    without a token are left out.
     """
-    per = counts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), F.col("n").cast("double")))).alias("_m")
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
-    return per.select(key, array_to_vector(dense).alias(out))
+    hashed = chunks
+    for column, width in widths.items():
+        hashed = featurize(hashed, width, features=column)
+    sums = [Summarizer.sum(F.col(column)).alias(f"_{column}") for column in widths]
+    out = hashed.groupBy(key).agg(F.sum(token_count("text")).alias("n_tokens"), *sums).where("n_tokens > 0")
+    for column in widths:
+        # Spark sums vectors by way of their mean, so whole counts are restored by rounding; the
+        # assembler then keeps whichever form of a vector is smaller
+        out = out.withColumn(f"_{column}", array_to_vector(F.transform(vector_to_array(f"_{column}"), F.rint)))
+        out = VectorAssembler(inputCols=[f"_{column}"], outputCol=column).transform(out).drop(f"_{column}")
+    return out
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

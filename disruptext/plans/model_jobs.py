@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from disruptext.operators import corpus as C
+from disruptext.operators import metrics as M
 from disruptext.operators import models as MD
 from disruptext.operators.documents import topic_flags
 from disruptext.operators.split import fold_column, hash_bucket
@@ -27,12 +28,16 @@ from disruptext.topics import CAUSE_TOPICS, TOPICS
 TRAIN_RESULT = ["topic", "n_train", "n_test", "tp", "fp", "fn", "tn", "accuracy", "auc"]
 
 
-def _wide_corpus(t: Tables) -> DataFrame:
-    """id, text and a 0/1 label column per topic for the dictionary corpus."""
-    wide = C.dictionary_corpus_wide(
-        t.alerts, t.alert_entries, t.alert_categories, t.alert_infrastructures, C.dictionary_lexicon(t.dictionary_pairs)
-    )
-    return wide.select("id", "text", *[F.col(x).cast("double").alias(x) for x in TOPICS])
+def _labelled_features(t: Tables, chunks: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """id, n_tokens, the feature columns of ``widths`` and a 0/1 label column per topic."""
+    flagged = topic_flags(MD.document_features(chunks, widths), t.alert_categories, t.alert_infrastructures)
+    return flagged.select(F.col("alert_id").alias("id"), "n_tokens", *widths, *[F.col(x).cast("double").alias(x) for x in TOPICS])
+
+
+def _dictionary_features(t: Tables, widths: dict[str, int]) -> DataFrame:
+    """The labelled features of the dictionary corpus, built from bounded pieces of its documents."""
+    chunks = C.dictionary_chunks(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    return _labelled_features(t, chunks, widths)
 
 
 def _folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -89,22 +94,25 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     return out
 
 
-def train_logistic_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
+def train_logistic_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
+                          preset: MD.Preset = MD.LOGISTIC_FINAL) -> DataFrame:
     """One logistic regression per topic on the dictionary corpus, 600 buckets, 75/25 split."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
-    return train_topics(spark, data_dir, corpus, MD.LOGISTIC_FINAL, topics, "logistic")
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    return train_topics(spark, data_dir, corpus, preset, topics, "logistic")
 
 
-def train_perceptron_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
+def train_perceptron_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
+                            preset: MD.Preset = MD.PERCEPTRON_FINAL) -> DataFrame:
     """One multilayer perceptron per topic on the dictionary corpus, 246 buckets, 80/20 split."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
-    return train_topics(spark, data_dir, corpus, MD.PERCEPTRON_FINAL, topics, "perceptron")
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    return train_topics(spark, data_dir, corpus, preset, topics, "perceptron")
 
 
-def train_linear_svm(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS) -> DataFrame:
+def train_linear_svm(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
+                     preset: MD.Preset = MD.SVM_DEFAULT) -> DataFrame:
     """A linear SVM per topic, AUC on raw margins."""
-    corpus = _wide_corpus(Tables(spark, data_dir))
-    res = train_topics(spark, data_dir, corpus, MD.SVM_DEFAULT, topics, "svm", save=False)
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    res = train_topics(spark, data_dir, corpus, preset, topics, "svm", save=False)
     return res.select("topic", "n_test", "accuracy", "auc")
 
 
@@ -121,9 +129,8 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
     Both hash widths are computed once as two feature columns, and the grid switches between
     them, so no fold re-tokenises the text. Folds come from a hash of the id.
     """
-    corpus = _wide_corpus(Tables(spark, data_dir)).where(hash_bucket("id", 1234) < 75)
-    for nf in CV_NUM_FEATURES:
-        corpus = MD.featurize(corpus, nf, features=f"f{nf}")
+    corpus = _dictionary_features(Tables(spark, data_dir), {f"f{nf}": nf for nf in CV_NUM_FEATURES})
+    corpus = corpus.where(hash_bucket("id", 1234) < 75)
     corpus = corpus.withColumn("fold", fold_column("id", folds))
     data = MD.materialize(corpus, _folder(spark, data_dir, "features", "cv"))
 
@@ -176,8 +183,8 @@ def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The assignment is kept in the run's folder, where cluster_summary finds it.
     """
-    corpus = _wide_corpus(Tables(spark, data_dir)).select("id", "text")
-    feats = MD.materialize(MD.featurize(corpus, 600), _folder(spark, data_dir, "features", "kmeans"))
+    corpus = _dictionary_features(Tables(spark, data_dir), {"features": 600}).select("id", "features")
+    feats = MD.materialize(corpus, _folder(spark, data_dir, "features", "kmeans"))
     _, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
     kept = MD.materialize(assigned.select(F.col("id").alias("alert_id"), "cluster"), _folder(spark, data_dir, "clusters"))
     feats.unpersist()
@@ -196,17 +203,18 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final logistic setting trained on every corpus recipe, per variant and topic."""
     t = Tables(spark, data_dir)
-    stop, lemmas, dictionary = C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs), C.dictionary_lexicon(t.dictionary_pairs)
+    stop, width = C.stop_lexicon(t.stop_words), {"features": MD.LOGISTIC_FINAL.num_features}
+    lemma = C.lemma_chunks(t.alerts, t.alert_entries, stop, C.lemma_lexicon(t.lemma_pairs))
+    reduced = _dictionary_features(t, width)
     variants = {
-        "build_dictionary_corpus": (C.dictionary_corpus(t.alerts, t.alert_entries, t.alert_categories, t.alert_infrastructures, dictionary), TOPICS),
-        "build_lemma_corpus": (C.lemma_corpus(t.alerts, t.alert_entries, t.alert_categories, t.alert_infrastructures, stop, lemmas), TOPICS),
-        "build_html_corpus": (C.html_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)),
-        "build_description_corpus": (C.description_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)),
+        "build_dictionary_corpus": (reduced, TOPICS),
+        "build_lemma_corpus": (_labelled_features(t, lemma, width), TOPICS),
+        "build_html_corpus": (C.wide_labels(C.html_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)), list(CAUSE_TOPICS)),
+        "build_description_corpus": (C.wide_labels(C.description_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)), list(CAUSE_TOPICS)),
+        "dictionary_corpus_min_words": (reduced.where("n_tokens >= 11"), TOPICS),
     }
-    variants["dictionary_corpus_min_words"] = (C.min_words(variants["build_dictionary_corpus"][0], 11), TOPICS)
     out = None
-    for name, (long, topics) in variants.items():
-        wide = C.wide_labels(long, topics)
+    for name, (wide, topics) in variants.items():
         res = train_topics(spark, data_dir, wide, MD.LOGISTIC_FINAL, topics, f"variant_{name}", save=False)
         res = res.select(F.lit(name).alias("variant"), "topic", "n_test", "accuracy", "auc")
         res = MD.materialize(res, _folder(spark, data_dir, "reports", "variants", name))
@@ -214,6 +222,35 @@ def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def compare_training_presets(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
+                             presets: list[MD.Preset] = MD.LOGISTIC_PRESETS) -> DataFrame:
+    """Training and test AUC of successive logistic settings per topic, to show which of them overfit.
+
+    A setting that leaves no documents to train on still has its rows, with no AUC.
+    """
+    widths = {f"f{p.num_features}": p.num_features for p in presets}
+    corpus = _dictionary_features(Tables(spark, data_dir), widths).withColumn("bucket", hash_bucket("id", 1234))
+    data = MD.materialize(corpus, _folder(spark, data_dir, "features", "presets"))
+    preds = spark.createDataFrame([], "preset string, topic string, is_train boolean, label double, score double")
+    for p in presets:
+        rows = data.where(F.col("n_tokens") >= p.min_tokens).withColumnRenamed(f"f{p.num_features}", "features")
+        is_train = F.col("bucket") < p.train_percent
+        if rows.where(is_train).isEmpty():
+            continue
+        for topic, model in MD.fit_topics(rows.where(is_train), topics, p.make).items():
+            scored = MD.scored(model, rows.withColumn("id", F.struct("id", is_train.alias("is_train"))), topic)
+            preds = preds.union(scored.select(F.lit(p.name), "topic", "id.is_train", "label", "score"))
+    preds = MD.materialize(preds, _folder(spark, data_dir, "predictions", "presets"))
+    counts = preds.groupBy("preset", "topic").agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
+    auc = M.area_under_roc(preds, ["preset", "topic", "is_train"]).groupBy("preset", "topic").agg(
+        F.max(F.when(F.col("is_train"), F.col("auc"))).alias("auc_train"), F.max(F.when(~F.col("is_train"), F.col("auc"))).alias("auc_test")
+    )
+    every = spark.createDataFrame([(p.name, x) for p in presets for x in topics], "preset string, topic string")
+    out = every.join(counts, ["preset", "topic"], "left").join(auc, ["preset", "topic"], "left")
+    data.unpersist()
+    return out.fillna(0, ["n_train", "n_test"]).select("preset", "topic", "n_train", "n_test", "auc_train", "auc_test")
+
+
 def load_models(spark: SparkSession, data_dir: str, algo: str, topics: list[str] = TOPICS,
                 saved: str | None = None) -> dict[str, PipelineModel]:
     """The whole-chain models of one algorithm saved in the folder ``saved``, such as an earlier run's ``models_root``.

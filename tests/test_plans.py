@@ -44,14 +44,14 @@ def test_scans_read_only_needed_columns(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_count_features_equal_hashing_of_text(spark, folder):
+def test_features_of_pieces_equal_those_of_the_text(spark, folder):
     from pyspark.ml.functions import vector_to_array
 
     from disruptext.operators import models as MD
 
     t = Tables(spark, os.path.join(data_root(), folder))
     lex = C.dictionary_lexicon(t.dictionary_pairs)
-    counted = MD.count_vectors(C.dictionary_bucket_counts(t.alerts, t.alert_entries, lex, 246), "alert_id", 246)
+    counted = MD.document_features(C.dictionary_chunks(t.alerts, t.alert_entries, lex), {"features": 246})
     hashed = MD.featurize(C.dictionary_texts(t.alerts, t.alert_entries, lex), 246)
     a = {r[0]: r[1] for r in counted.select("alert_id", vector_to_array("features")).collect()}
     b = {r[0]: r[1] for r in hashed.select("alert_id", vector_to_array("features")).collect()}
