@@ -99,6 +99,15 @@ def short_documents(corpus: DataFrame, n: int = 11) -> DataFrame:
     )
 
 
+def document_sizes(chunks: DataFrame) -> DataFrame:
+    """id, n_words, n_chars of each document with a token, from its pieces (alert_id, text) joined by spaces."""
+    sizes = chunks.where("text != ''").groupBy(F.col("alert_id").alias("id"))
+    return sizes.agg(
+        F.sum(token_count("text")).cast("int").alias("n_words"),
+        (F.sum(F.length("text")) + F.count("*") - 1).cast("int").alias("n_chars"),
+    )
+
+
 def lemma_corpus(
     alerts: DataFrame,
     entries: DataFrame,

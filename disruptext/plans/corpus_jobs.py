@@ -325,7 +325,9 @@ SELECT * FROM ({DICTIONARY_CORPUS_SQL}) WHERE len(string_split(text, ' ')) >= 11
 
 def short_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus documents below eleven tokens with their token and character counts."""
-    return C.short_documents(dictionary_corpus_frame(Tables(spark, data_dir)), 11)
+    t = Tables(spark, data_dir)
+    chunks = C.dictionary_chunks(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
+    return C.document_sizes(chunks).where("n_words < 11")
 
 
 SHORT_DOCUMENTS_SQL = f"""

@@ -38,3 +38,16 @@ def test_small_perceptron_and_svm(spark, sf0001):
     assert set(J.load_models(spark, sf0001, "perceptron", topics, J.models_root(spark, sf0001))) == set(topics)
     svm = J.train_linear_svm(spark, sf0001, topics).collect()
     assert sorted(r["topic"] for r in svm) == topics and all(0 <= r["accuracy"] <= 1 for r in svm)
+
+
+def test_cross_validation_marks_the_best_point(spark, sf0001):
+    rows = J.cross_validate_logistic(spark, sf0001, ["guasto"], folds=2).collect()
+    assert len(rows) == 12 and sum(r["best"] for r in rows) == 1
+    assert max(r["mean_auc"] for r in rows) == next(r["mean_auc"] for r in rows if r["best"])
+
+
+def test_every_corpus_recipe_is_compared(spark, sf0001):
+    rows = J.compare_corpus_variants(spark, sf0001).collect()
+    assert len(rows) == 3 * 7 + 2 * 3 == len({(r["variant"], r["topic"]) for r in rows})
+    reduced = {r["topic"]: r for r in rows if r["variant"] == "build_dictionary_corpus"}
+    assert all(r["n_test"] <= reduced[r["topic"]]["n_test"] for r in rows if r["variant"] == "dictionary_corpus_min_words")
