@@ -1,10 +1,11 @@
 """Near-duplicate documents by a chosen-path similarity join over word shingles.
 
 Each document is the set of its distinct five-word shingles. In each of several trees, documents
-branch by a minwise token of their set, so similar documents tend to stay together; large nodes branch
-again by further tokens, some of them several times. Within the small nodes that remain all sets are compared in full. A pair
-that one tree separates meets in another, and the number of trees sets the recall: two documents of
-similarity s miss each other in all first-level nodes with probability (1 - s)^trees.
+branch by a minwise token of their set, so similar documents tend to stay together. Within small nodes
+all sets are compared in full. The members of a large node are compared with the most typical of them,
+then branch again by a further token of that tree's own. A pair that one tree separates meets in
+another, and the number of trees sets the recall: two documents of similarity s miss each other in all
+nodes of level k with probability (1 - s^k)^trees.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SHINGLE = 5
 # Links need this many hundredths of the union in common.
 PERCENT = 85
 TREES = 10
-# Minwise tokens of a document: the first of each tree, and more for deeper levels.
-TOKENS = 40
+# Minwise tokens of a document: one for each tree at each level.
+TOKENS = 80
 # Nodes of more documents branch again; smaller ones are compared in one task.
 LEAF = 3000
 
@@ -70,38 +71,43 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, _SKETCH)
 
 
+def typicality(sets: DataFrame) -> DataFrame:
+    """How common the tokens of each set are: columns key and score.
+
+    Among edited copies of one text, that text scores highest, because each edit replaces common tokens by rare ones.
+    """
+    tokens = sets.select("key", F.posexplode("tokens").alias("place", "token"))
+    common = tokens.groupBy("place", "token").agg(F.count("*").alias("n")).where(F.col("n") > LEAF // 2)
+    return tokens.join(common, ["place", "token"]).groupBy("key").agg(F.sum("n").alias("score"))
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """Small groups of sets that may be similar: columns cluster and key.
 
     sets: distinct sets with key and tokens. Equal groups of several trees are given once.
     """
-    paths = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    rows, level, used, groups = sets.select("key", F.explode(paths).alias("node")), 0, TREES, None
-    while True:
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("least")).where("n > 1")
+    tree = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
+    rows, typical, groups = sets.select("key", tree).select("key", "tree", F.xxhash64("tree", "token").alias("node")), None, None
+    for used in range(TREES, TOKENS + 1, TREES):
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         rows = rows.join(sizes, "node").checkpoint()
-        leaves = rows.where(F.col("n") <= LEAF)
+        leaves = rows.where(F.col("n") <= LEAF).select("key", "node")
         large = rows.where(F.col("n") > LEAF)
         done = large.isEmpty()
-        if not done and used >= TOKENS:
-            # sets that share every token are near copies of each other: deal them out, each part with one of them
-            part = F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / (LEAF // 2)))
-            parts = large.select("key", F.xxhash64("node", part).alias("node"), "least")
-            leaves = leaves.select("key", "node").union(parts.select("key", "node")).union(parts.select("least", "node")).distinct()
-            done = True
+        if not done:
+            # A set that branches off alone would meet nobody, so all are first dealt out in parts, each with the node's centre.
+            typical = typical or typicality(sets.join(large.select("key").distinct(), "key")).checkpoint()
+            centres = large.join(typical, "key", "left").groupBy("node").agg(F.max(F.struct("score", "key"))["key"].alias("centre"))
+            part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / (LEAF // 2)))
+            parts = large.join(centres, "node").select("key", "centre", F.xxhash64("node", part).alias("node"))
+            leaves = leaves.union(parts.select("key", "node")).union(parts.select("centre", "node")).distinct()
         members = leaves.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.xxhash64("keys").alias("cluster"), "keys")
         groups = members if groups is None else groups.union(members)
         if done:
-            return groups.dropDuplicates(["cluster"]).select("cluster", F.explode("keys").alias("key"))
-        # The first levels take several branches of few tokens, so that hardly any pair is separated in
-        # all of them; deeper ones take one branch of more tokens, so that huge groups soon fall apart.
-        level += 1
-        size, branches = 2 ** (level - 1), max(1, 4 >> (level - 1))
-        more = range(used, min(TOKENS, used + size * branches))
-        used = more.stop
-        paths = [F.xxhash64("node", *(F.get("tokens", F.lit(t)) for t in more[k : k + size])) for k in range(0, len(more), size)]
-        paths = [F.xxhash64(path, F.lit(k)) for k, path in enumerate(paths)]
-        rows = large.select("key", "node").join(sets, "key").select("key", F.explode(F.array(*paths)).alias("node"))
+            break
+        token = F.get("tokens", F.col("tree") + used)
+        rows = large.select("key", "tree", "node").join(sets, "key").select("key", "tree", F.xxhash64("node", token).alias("node"))
+    return groups.dropDuplicates(["cluster"]).select("cluster", F.explode("keys").alias("key"))
 
 
 def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:

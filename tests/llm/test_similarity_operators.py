@@ -69,6 +69,20 @@ def test_groups_equal_brute_force(spark, documents, leaf, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(frame).collect()} == by_brute_force(documents)
 
 
+@pytest.mark.parametrize("kind", ["endings", "edits"])
+def test_groups_much_larger_than_a_leaf(spark, kind, monkeypatch):
+    """Texts with endings of their own, and copies that are similar to their original but not to each other."""
+    monkeypatch.setattr(near_duplicates, "LEAF", 40)
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(204)]
+    if kind == "endings":
+        documents = [(i, " ".join(base[:104] + [f"e{i}x{k}" for k in range(5)])) for i in range(400)]
+    else:
+        documents = [(i, " ".join(edited(base, rng, 3))) for i in range(400)] + [(400, " ".join(base))]
+    frame = spark.createDataFrame(documents, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.near_duplicates(frame).collect()} == by_brute_force(documents)
+
+
 def test_odd_rows_of_near_duplicates(spark):
     text = " ".join(map(str, range(20)))
     frame = spark.createDataFrame([(None, text), (5, text), (5, text), (7, text), (None, "alone")], "doc_id long, text string")
