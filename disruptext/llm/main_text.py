@@ -2,15 +2,14 @@
 
 The standard library's HTML parser reports tags and text as it reads. They are gathered into lines,
 one per block of text, each with its share of text per tag. Smoothed over neighbouring lines, the
-ratios fall into two clusters: running text and page furniture. The part of the page that holds most
-running text is the article; all its lines are kept, short ones too, except for what its markup
-names as furniture.
+ratios fall into two clusters: running text and page furniture. The smallest part of the page that
+holds all running text is the article; all its lines are kept, short ones too, except for what its
+markup names as furniture.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -39,6 +38,8 @@ NAMED = re.compile(
 )
 # Elements that can hold an article; a line belongs to the nearest of them around it.
 REGIONS = frozenset("article body div main section table".split())
+# Blocks of so many characters are running text, also where others have a higher ratio.
+LONG = 200
 UNFINISHED = re.compile(r"<(?:!--(?:(?!-->).)*|[a-zA-Z/!][^<>]*)\Z", re.S)
 
 
@@ -138,17 +139,13 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     ratios = smooth(np.array([len(line.text) / max(line.tags, 1) for line in lines]))
-    mass: dict[int, int] = defaultdict(int)
-    for line, running in zip(lines, running_text(ratios), strict=True):
-        for region in line.regions if running else ():
-            mass[region] += len(line.text)
-    # the innermost region that holds most of the running text; an element named for articles goes first
-    named = [r for r in mass if parser.kinds[r] == "article"] or [r for r in mass if parser.kinds[r] == "main"]
-    if named:
-        region = max(named, key=lambda r: (mass[r], -r))
-    else:
-        whole = sum(len(line.text) for line, running in zip(lines, running_text(ratios), strict=True) if running)
-        region = max((r for r in mass if 2 * mass[r] > whole), default=None)
+    running = [line.regions for line, runs in zip(lines, running_text(ratios), strict=True) if runs or len(line.text) >= LONG]
+    # text inside elements named for articles goes first
+    running = [r for r in running if any(parser.kinds[n] in ("article", "main") for n in r)] or running
+    # the innermost region around all of it, or the whole article if that is a part of one
+    around = set(running[0]).intersection(*running) if running else set()
+    named = [r for r in around if parser.kinds[r] == "article"] or [r for r in around if parser.kinds[r] == "main"]
+    region = min(named) if named else max(around, default=None)
     return "\n\n".join(line.text for line in lines if region is None or region in line.regions)
 
 

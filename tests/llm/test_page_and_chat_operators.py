@@ -75,6 +75,14 @@ def test_main_text(spark):
     assert [r["main_text"] for r in main_text.extract_main_text(rows).collect()] == ["", "", "", text]
 
 
+def test_all_parts_of_an_article_are_kept():
+    long, more = "<p>" + "A long story. " * 30 + "</p>", "<p>" + "It goes on. " * 25 + "</p>"
+    teaser = "<article><p>" + "Read this too. " * 20 + "</p></article>"
+    for page in (f"<div>{long}</div><div>{more}</div>", f"<article>{long}</article><article>{more}</article>", f"<main>{long}{more}{teaser}</main>"):
+        text = main_text.main_text(f"<body><nav>Home</nav>{page}</body>")
+        assert text.count("A long story.") == 30 and text.count("It goes on.") == 25 and "Home" not in text
+
+
 def test_smoothing_and_clusters():
     import numpy as np
 
