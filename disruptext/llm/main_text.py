@@ -30,12 +30,16 @@ BLOCKS = frozenset(
 FURNITURE = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script search select style svg template textarea title".split()
 )
-# Words in an element's class, id or role that name furniture.
-NAMED = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alerts?|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer|disqus|"
+# A class, id or role that names furniture: one of these words, alone or with others that only say which or where.
+_PLACE = r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|list|box|bar|links?|buttons?|icons?|posts?|articles?|section|area)"
+_NAME = (
+    r"(?:ads?|advert\w*|alerts?|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notifications?|popup|promo\w*|related|repl(?:y|ies)|search|"
-    r"share|sharing|sidebars?|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])"
+    r"share|sharing|sidebars?|social|sponsor\w*|subscribe|toolbar|widgets?)\d*"
 )
+NAMED = re.compile(rf"(?<!\S)(?:(?:{_PLACE}|\d+)-+)*{_NAME}(?:-+(?:{_NAME}|{_PLACE}|\d+))*(?!\S)")
+# Elements that can stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements that can hold an article; a line belongs to the nearest of them around it.
 REGIONS = frozenset("article body div main section table".split())
 # Blocks of so many characters are running text, also where others have a higher ratio.
@@ -73,6 +77,8 @@ class Lines(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self.open and self.open[-1][0] == "head"):
+            self.end_head()
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
@@ -91,6 +97,11 @@ class Lines(HTMLParser):
         self.open.append((tag, furniture, number))
         self.hidden += furniture
 
+    def end_head(self) -> None:
+        """Close a head whose end tag is left out."""
+        if any(t == "head" for t, _, _ in self.open):
+            self.handle_endtag("head")
+
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:

@@ -83,6 +83,14 @@ def test_all_parts_of_an_article_are_kept():
         assert text.count("A long story.") == 30 and text.count("It goes on.") == 25 and "Home" not in text
 
 
+def test_layout_names_and_open_heads_hide_nothing():
+    story = "<p>" + "A long story. " * 30 + "</p>"
+    for start in ("<body><div class='layout has-sidebar'>", "<body><article class='post category-notices'>", "<head><title>No</title><body>", "<head><title>No</title>"):
+        assert main_text.main_text(f"<html>{start}{story}") == ("A long story. " * 30).strip()
+    for name in ("cookie-notice", "x site-footer", "related-posts", "ad_12", "widget"):
+        assert "Buy" not in main_text.main_text(f"<body><div class='{name}'>Buy</div>{story}")
+
+
 def test_smoothing_and_clusters():
     import numpy as np
 
