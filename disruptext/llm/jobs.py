@@ -6,12 +6,27 @@ input row with digests or counts, small enough to keep and compare between runs.
 
 from __future__ import annotations
 
+from hashlib import sha256 as sha256_hex
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disruptext.llm import bpe, chat, decontaminate, language, main_text, near_duplicates, personal_data, url_filter, warc
+from disruptext.llm import (
+    bpe,
+    chat,
+    collocations,
+    decontaminate,
+    language,
+    main_text,
+    near_duplicates,
+    personal_data,
+    sharding,
+    url_filter,
+    vector_codes,
+    warc,
+)
+from disruptext.operators.lookup import sized_for_join
 from disruptext.session import run_dir
 from disruptext.sources.tables import table
 
@@ -140,3 +155,36 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, named by its smallest id, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, with a digest of the text each shard holds.
+
+    grown_shard is for shards that a new one may join without moving the others' rows; these cannot, so it is null.
+    """
+    sharded = sharding.shard_documents(table(spark, data_dir, "documents").select("doc_id", "text"), 24)
+    return sharded.select(
+        "doc_id",
+        sharding.byte_size(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes and its error, with the error of all vectors of its label."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    coded = coded.select("vec_id", "label", F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"), "error").checkpoint()
+    of_label = sized_for_join(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    errors = F.broadcast(of_label.df) if of_label.broadcast else of_label.df
+    digest = sha256_hex(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
