@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from disruptext.plans import corpus_jobs, history_jobs, insight_jobs, io_jobs, lexicon_jobs, metric_jobs, text_jobs
+from disruptext.plans import corpus_jobs, discovery_jobs, history_jobs, insight_jobs, io_jobs, lexicon_jobs, metric_jobs, text_jobs
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -47,7 +47,11 @@ CASES = [
               "confusion_cell_rows", "misclassified_examples", "prediction_flags"]
 ] + [
     (n, getattr(insight_jobs, n), getattr(insight_jobs, n.upper() + "_SQL"))
-    for n in ["cause_infrastructure_report", "choose_thresholds", "evaluate_on_user_edits", "topic_term_association"]
+    for n in ["cause_infrastructure_report", "choose_thresholds", "evaluate_on_user_edits", "topic_term_association",
+              "compare_models_on_same_alerts"]
+] + [
+    (n, getattr(discovery_jobs, n), getattr(discovery_jobs, n.upper() + "_SQL"))
+    for n in ["similar_past_alerts", "correct_unknown_words"]
 ] + [
     (n, getattr(text_jobs, n), getattr(text_jobs, n.upper() + "_SQL"))
     for n in ["html_to_text", "squeeze_whitespace", "normalize_text", "normalize_text_unicode", "letters_only",
