@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 GROUP = ["topic", "model", "variant"]
 
-# Resolution of the monotone score buckets used to split the AUC ranking, per unit of log odds.
-AUC_BUCKETS_PER_UNIT = 1 << 12
-APPROX_AUC_BUCKETS_PER_UNIT = 1 << 11
+# A group's scores are cut into so many ranges, each with about as many rows or distinct scores.
+SCORE_RANGES = 400
 
 
 def _c(x) -> Column:
@@ -122,31 +121,38 @@ def weighted_f1(df: DataFrame, by: list[str]) -> DataFrame:
     return with_rates(confusion_counts(df, by)).select(*by, "f1")
 
 
-def _score_bucket(score: Column, per_unit: int) -> Column:
-    """A bucket number that never decreases as the score grows, for any real score.
+def with_score_buckets(df: DataFrame, by: list[str], score: str, out: str = "b", ranges: int = SCORE_RANGES) -> DataFrame:
+    """``df`` with a bucket number that never decreases as the score grows.
 
-    Probabilities are cut by their log odds, so scores crowded near 0 or 1 still fall into many
-    buckets; log odds of doubles lie within 1000 of zero, and other scores beyond that.
+    The cuts are approximate quantiles of the group's rows, so scores crowded anywhere still spread over all
+    buckets. Every cut is a bucket of its own, so a score that very many rows share shares its bucket with no other.
     """
-    odds = F.log(score) - F.log1p(-score)
-    g = F.when(score <= 0, -1000 - F.log1p(-score)).when(score >= 1, 1000 + F.log(score)).otherwise(odds)
-    return F.floor(g * per_unit).cast("long")
-
-
-def area_under_roc(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
-                   per_unit: int = AUC_BUCKETS_PER_UNIT) -> DataFrame:
+    step = 20
+    quantiles = F.percentile_approx(score, [k / ranges for k in range(1, ranges)], ranges * 10)
+    cuts = df.groupBy(*by).agg(F.array_sort(F.array_distinct(quantiles)).alias("_cuts"))
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda c, i: i % step == 0))
+    s = F.col(score)
+    lower = lambda some: F.size(F.filter(some, lambda c: c < s))
+    start = F.greatest(lower("_coarse") - 1, F.lit(0)) * step
+    found = df.join(cuts, by).withColumn("_lower", start + lower(F.slice("_cuts", start + 1, step)))
+    bucket = 2 * F.col("_lower") + F.coalesce(F.get("_cuts", F.col("_lower")) == s, F.lit(False)).cast("int")
+    return found.withColumn(out, bucket).drop("_cuts", "_coarse", "_lower")
+
+
+def area_under_roc(df: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact AUC per group: the share of (positive, negative) pairs ranked right, ties half.
 
     Rows are first counted per distinct score. A running sum over a whole group would put all
     its distinct scores in one task, so the ranking is split: scores fall into monotone buckets,
     each bucket gets the count of negatives in all lower buckets (a window over bucket totals,
-    at most a few tens of thousands of rows per group), and the running sum runs only inside a
-    bucket. Groups lacking a class get null.
+    at most 800 rows per group), and the running sum runs only inside a bucket. Groups lacking a
+    class get null.
     """
-    s, lab = F.col(score), F.col(label)
+    lab = F.col(label)
     per_score = df.groupBy(*by, score).agg(
         F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")
-    ).withColumn("b", _score_bucket(s, per_unit))
+    )
+    per_score = with_score_buckets(per_score, by, score)
     per_bucket = per_score.groupBy(*by, "b").agg(F.sum("neg").alias("bn"))
     below_bucket = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*by, "b", F.coalesce(F.sum("bn").over(below_bucket), F.lit(0)).alias("off"))
@@ -156,16 +162,16 @@ def area_under_roc(df: DataFrame, by: list[str], score: str = "score", label: st
     return _auc_from_pairs(j, by, F.col("off") + F.col("inb"))
 
 
-def approx_area_under_roc(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
-                          per_unit: int = APPROX_AUC_BUCKETS_PER_UNIT) -> DataFrame:
+def approx_area_under_roc(df: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """AUC per group from bucket counts alone: pairs inside one bucket count as ties.
 
     One aggregation to (group, bucket) and a window over the bucket totals; no per-score
-    ranking. The error is at most half the share of positive-negative pairs sharing a bucket,
-    which is zero when no bucket holds two distinct scores.
+    ranking. Only a bucket between two cuts holds different scores, and about one in 400 of the
+    group's rows. The larger class has at most twice that share of its rows there, so the
+    error is about a quarter of a hundredth at most.
     """
-    s, lab = F.col(score), F.col(label)
-    per_bucket = df.groupBy(*by, _score_bucket(s, per_unit).alias("b")).agg(
+    lab = F.col(label)
+    per_bucket = with_score_buckets(df, by, score).groupBy(*by, "b").agg(
         F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")
     )
     below = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
@@ -184,8 +190,7 @@ def _auc_from_pairs(j: DataFrame, by: list[str], neg_below: Column) -> DataFrame
     )
 
 
-def best_thresholds(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
-                    per_unit: int = AUC_BUCKETS_PER_UNIT) -> DataFrame:
+def best_thresholds(df: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """by, threshold, f1, precision, recall, f1_default: the score from which on predicting 1 gives the best F1.
 
     Equal F1 values go to the highest score. f1_default is the F1 of predicting 1 above 0.5. Groups
@@ -195,7 +200,7 @@ def best_thresholds(df: DataFrame, by: list[str], score: str = "score", label: s
     """
     s, lab = F.col(score), F.col(label)
     per_score = df.groupBy(*by, score).agg(F.count_if(lab == 1.0).alias("pos"), F.count("*").alias("n"))
-    per_score = per_score.withColumn("b", _score_bucket(s, per_unit))
+    per_score = with_score_buckets(per_score, by, score)
     above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = per_score.groupBy(*by, "b").agg(
         F.sum("pos").alias("bp"), F.sum("n").alias("bn"),

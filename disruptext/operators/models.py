@@ -19,13 +19,11 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from disruptext.functions.text import token_count
 from disruptext.operators import metrics as M
 
 
@@ -104,22 +102,38 @@ def featurize(df: DataFrame, num_features: int, text: str = "text", features: st
     return src.drop("_words")
 
 
+def _filled_buckets(column: str, k: int):
+    """The buckets of a vector with their counts, marked with the number k."""
+    counts = F.transform(vector_to_array(column), lambda n, i: F.struct(F.lit(k).alias("k"), i.alias("bucket"), n.alias("n")))
+    return F.filter(counts, lambda c: c["n"] > 0)
+
+
+def _dense(cells, width: int):
+    """An array of ``width`` numbers from sorted cells (bucket, n), with zeros in between."""
+    before = lambda i: F.coalesce(F.get(cells, i - 1)["bucket"], F.lit(-1))
+    filled = F.transform(cells, lambda c, i: F.concat(F.array_repeat(F.lit(0.0), c["bucket"] - before(i) - 1), F.array(c["n"])))
+    return F.concat(F.flatten(filled), F.array_repeat(F.lit(0.0), width - 1 - F.element_at(cells, -1)["bucket"]))
+
+
 def document_features(chunks: DataFrame, widths: dict[str, int], key: str = "alert_id") -> DataFrame:
     """key, n_tokens and one sparse vector of hashed term counts per entry of ``widths`` (column to width).
 
-    A document comes as rows (key, text), each a piece of it. Pieces are hashed where they lie and
-    their vectors summed, so the text of a document of any size is never put together. Documents
-    without a token are left out.
+    A document comes as rows (key, text), each a piece of it. Pieces are hashed where they lie and only
+    the buckets they fill are summed, so what is shuffled grows with the text, and the text of a document
+    of any size is never put together. Documents without a token are left out.
     """
-    hashed = chunks
-    for column, width in widths.items():
+    hashed, filled = chunks, []
+    for k, (column, width) in enumerate(widths.items()):
         hashed = featurize(hashed, width, features=column)
-    sums = [Summarizer.sum(F.col(column)).alias(f"_{column}") for column in widths]
-    out = hashed.groupBy(key).agg(F.sum(token_count("text")).alias("n_tokens"), *sums).where("n_tokens > 0")
-    for column in widths:
-        # Spark sums vectors by way of their mean, so whole counts are restored by rounding; the
-        # assembler then keeps whichever form of a vector is smaller
-        out = out.withColumn(f"_{column}", array_to_vector(F.transform(vector_to_array(f"_{column}"), F.rint)))
+        filled.append(_filled_buckets(column, k))
+    cells = hashed.select(key, F.inline(F.concat(*filled))).groupBy(key, "k", "bucket").agg(F.sum("n").alias("n"))
+    of_width = lambda k: F.array_sort(F.collect_list(F.when(F.col("k") == k, F.struct("bucket", "n"))))
+    tokens = F.sum(F.when(F.col("k") == 0, F.col("n"))).cast("long")
+    out = cells.groupBy(key).agg(tokens.alias("n_tokens"), *[of_width(k).alias(f"_{column}") for k, column in enumerate(widths)])
+    for column, width in widths.items():
+        out = out.withColumn(f"_{column}", array_to_vector(_dense(F.col(f"_{column}"), width)))
+        # told the size, the assembler needs no look at the data; it keeps whichever form of a vector is smaller
+        out = VectorSizeHint(inputCol=f"_{column}", size=width, handleInvalid="optimistic").transform(out)
         out = VectorAssembler(inputCols=[f"_{column}"], outputCol=column).transform(out).drop(f"_{column}")
     return out
 

@@ -34,19 +34,20 @@ def _labelled_features(t: Tables, chunks: DataFrame, widths: dict[str, int]) ->
     return flagged.select(F.col("alert_id").alias("id"), "n_tokens", *widths, *[F.col(x).cast("double").alias(x) for x in TOPICS])
 
 
-def _dictionary_features(t: Tables, widths: dict[str, int]) -> DataFrame:
+def dictionary_features(t: Tables, widths: dict[str, int]) -> DataFrame:
     """The labelled features of the dictionary corpus, built from bounded pieces of its documents."""
     chunks = C.dictionary_chunks(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
     return _labelled_features(t, chunks, widths)
 
 
-def _folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
+def folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder of this run for one data folder's outputs."""
     return run_dir(spark, data_tag(data_dir), *parts)
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
     """Where the run keeps its saved models, one folder per algorithm and topic."""
-    return _folder(spark, data_dir, "models")
+    return folder(spark, data_dir, "models")
 
 
 def model_path(spark: SparkSession, data_dir: str, algo: str, topic: str) -> str:
@@ -70,7 +71,7 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     labelled = corpus.withColumn("bucket", hash_bucket("id", 1234))
     if "features" not in labelled.columns:
         labelled = MD.featurize(labelled, preset.num_features)
-    feats = MD.materialize(labelled, _folder(spark, data_dir, "features", name))
+    feats = MD.materialize(labelled, folder(spark, data_dir, "features", name))
     train = feats.where(F.col("bucket") < preset.train_percent)
     test = feats.where(F.col("bucket") >= preset.train_percent)
     models = MD.fit_topics(train, topics, preset.make)
@@ -84,9 +85,9 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
     for topic, m in models.items():
         p = MD.scored(m, test.where(F.col(topic).isNotNull()), topic)
         preds = p if preds is None else preds.unionByName(p)
-    preds = MD.materialize(preds, _folder(spark, data_dir, "predictions", name, "all"))
+    preds = MD.materialize(preds, folder(spark, data_dir, "predictions", name, "all"))
     if save:
-        write_predictions(preds, _folder(spark, data_dir, "predictions", name, "csv"), mode="overwrite", by="topic")
+        write_predictions(preds, folder(spark, data_dir, "predictions", name, "csv"), mode="overwrite", by="topic")
     n_train = train.select(F.explode(F.array(*[F.when(F.col(x).isNotNull(), F.lit(x)) for x in topics])).alias("topic"))
     n_train = n_train.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("n_train"))
     out = MD.evaluate_topics(preds, n_train).select(*TRAIN_RESULT)
@@ -97,21 +98,21 @@ def train_topics(spark: SparkSession, data_dir: str, corpus: DataFrame, preset:
 def train_logistic_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
                           preset: MD.Preset = MD.LOGISTIC_FINAL) -> DataFrame:
     """One logistic regression per topic on the dictionary corpus, 600 buckets, 75/25 split."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    corpus = dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
     return train_topics(spark, data_dir, corpus, preset, topics, "logistic")
 
 
 def train_perceptron_topics(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
                             preset: MD.Preset = MD.PERCEPTRON_FINAL) -> DataFrame:
     """One multilayer perceptron per topic on the dictionary corpus, 246 buckets, 80/20 split."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    corpus = dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
     return train_topics(spark, data_dir, corpus, preset, topics, "perceptron")
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS,
                      preset: MD.Preset = MD.SVM_DEFAULT) -> DataFrame:
     """A linear SVM per topic, AUC on raw margins."""
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
+    corpus = dictionary_features(Tables(spark, data_dir), {"features": preset.num_features})
     res = train_topics(spark, data_dir, corpus, preset, topics, "svm", save=False)
     return res.select("topic", "n_test", "accuracy", "auc")
 
@@ -129,10 +130,10 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
     Both hash widths are computed once as two feature columns, and the grid switches between
     them, so no fold re-tokenises the text. Folds come from a hash of the id.
     """
-    corpus = _dictionary_features(Tables(spark, data_dir), {f"f{nf}": nf for nf in CV_NUM_FEATURES})
+    corpus = dictionary_features(Tables(spark, data_dir), {f"f{nf}": nf for nf in CV_NUM_FEATURES})
     corpus = corpus.where(hash_bucket("id", 1234) < 75)
     corpus = corpus.withColumn("fold", fold_column("id", folds))
-    data = MD.materialize(corpus, _folder(spark, data_dir, "features", "cv"))
+    data = MD.materialize(corpus, folder(spark, data_dir, "features", "cv"))
 
     def search(topic: str) -> list[tuple]:
         lr = MD.logistic()("f100", topic)
@@ -159,7 +160,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str
     res = spark.createDataFrame(rows, "topic string, num_features int, reg_param double, max_iter int, mean_auc double")
     w = Window.partitionBy("topic").orderBy(F.desc("mean_auc"), "num_features", "reg_param", "max_iter")
     res = res.withColumn("best", F.row_number().over(w) == 1)
-    write_single_csv(res, _folder(spark, data_dir, "reports", "cross_validation"), mode="overwrite")
+    write_single_csv(res, folder(spark, data_dir, "reports", "cross_validation"), mode="overwrite")
     return res
 
 
@@ -169,7 +170,7 @@ def train_naive_bayes(spark: SparkSession, data_dir: str, topics: list[str] = TO
     terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
     counts = C.term_buckets(terms, num_features).withColumnRenamed("alert_id", "id")
     counts = MD.materialize(counts.withColumn("is_train", hash_bucket("id", 1234) < 80),
-                            _folder(spark, data_dir, "features", "naive_bayes"))
+                            folder(spark, data_dir, "features", "naive_bayes"))
     ids = counts.select(F.col("id").alias("alert_id")).distinct()
     flags = topic_flags(ids, t.alert_categories, t.alert_infrastructures)
     labels = flags.select(F.col("alert_id").alias("id"), *[F.col(x).cast("double").alias(x) for x in topics])
@@ -183,10 +184,10 @@ def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The assignment is kept in the run's folder, where cluster_summary finds it.
     """
-    corpus = _dictionary_features(Tables(spark, data_dir), {"features": 600}).select("id", "features")
-    feats = MD.materialize(corpus, _folder(spark, data_dir, "features", "kmeans"))
+    corpus = dictionary_features(Tables(spark, data_dir), {"features": 600}).select("id", "features")
+    feats = MD.materialize(corpus, folder(spark, data_dir, "features", "kmeans"))
     _, assigned = MD.kmeans_clusters(feats, k=2, seed=1)
-    kept = MD.materialize(assigned.select(F.col("id").alias("alert_id"), "cluster"), _folder(spark, data_dir, "clusters"))
+    kept = MD.materialize(assigned.select(F.col("id").alias("alert_id"), "cluster"), folder(spark, data_dir, "clusters"))
     feats.unpersist()
     return kept
 
@@ -194,30 +195,40 @@ def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and within-cluster sum of squared errors of each cluster that cluster_kmeans found in this run."""
     t = Tables(spark, data_dir)
-    saved = _folder(spark, data_dir, "clusters")
+    saved = folder(spark, data_dir, "clusters")
     assigned = spark.read.parquet(saved) if path_exists(spark, f"{saved}/_SUCCESS") else cluster_kmeans(spark, data_dir)
     terms = C.dictionary_term_counts(t.alerts, t.alert_entries, C.dictionary_lexicon(t.dictionary_pairs))
     return MD.cluster_sse(assigned, "alert_id", C.term_buckets(terms, 600))
 
 
-def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final logistic setting trained on every corpus recipe, per variant and topic."""
-    t = Tables(spark, data_dir)
-    stop, width = C.stop_lexicon(t.stop_words), {"features": MD.LOGISTIC_FINAL.num_features}
-    lemma = C.lemma_chunks(t.alerts, t.alert_entries, stop, C.lemma_lexicon(t.lemma_pairs))
-    reduced = _dictionary_features(t, width)
-    variants = {
+def corpus_variants(t: Tables, widths: dict[str, int]) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every corpus recipe by name: its labelled documents with the feature columns of ``widths``, and its topics."""
+    stop, causes = C.stop_lexicon(t.stop_words), list(CAUSE_TOPICS)
+    reduced = dictionary_features(t, widths)
+
+    def whole_texts(corpus: DataFrame) -> DataFrame:
+        wide = C.wide_labels(corpus, causes)
+        for column, width in widths.items():
+            wide = MD.featurize(wide, width, features=column)
+        return wide.drop("text")
+
+    return {
         "build_dictionary_corpus": (reduced, TOPICS),
-        "build_lemma_corpus": (_labelled_features(t, lemma, width), TOPICS),
-        "build_html_corpus": (C.wide_labels(C.html_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)), list(CAUSE_TOPICS)),
-        "build_description_corpus": (C.wide_labels(C.description_corpus(t.alerts, t.alert_categories, stop), list(CAUSE_TOPICS)), list(CAUSE_TOPICS)),
+        "build_lemma_corpus": (_labelled_features(t, C.lemma_chunks(t.alerts, t.alert_entries, stop, C.lemma_lexicon(t.lemma_pairs)), widths), TOPICS),
+        "build_html_corpus": (whole_texts(C.html_corpus(t.alerts, t.alert_categories, stop)), causes),
+        "build_description_corpus": (whole_texts(C.description_corpus(t.alerts, t.alert_categories, stop)), causes),
         "dictionary_corpus_min_words": (reduced.where("n_tokens >= 11"), TOPICS),
     }
+
+
+def compare_corpus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final logistic setting trained on every corpus recipe, per variant and topic."""
+    variants = corpus_variants(Tables(spark, data_dir), {"features": MD.LOGISTIC_FINAL.num_features})
     out = None
     for name, (wide, topics) in variants.items():
         res = train_topics(spark, data_dir, wide, MD.LOGISTIC_FINAL, topics, f"variant_{name}", save=False)
         res = res.select(F.lit(name).alias("variant"), "topic", "n_test", "accuracy", "auc")
-        res = MD.materialize(res, _folder(spark, data_dir, "reports", "variants", name))
+        res = MD.materialize(res, folder(spark, data_dir, "reports", "variants", name))
         out = res if out is None else out.unionByName(res)
     return out
 
@@ -229,8 +240,8 @@ def compare_training_presets(spark: SparkSession, data_dir: str, topics: list[st
     A setting that leaves no documents to train on still has its rows, with no AUC.
     """
     widths = {f"f{p.num_features}": p.num_features for p in presets}
-    corpus = _dictionary_features(Tables(spark, data_dir), widths).withColumn("bucket", hash_bucket("id", 1234))
-    data = MD.materialize(corpus, _folder(spark, data_dir, "features", "presets"))
+    corpus = dictionary_features(Tables(spark, data_dir), widths).withColumn("bucket", hash_bucket("id", 1234))
+    data = MD.materialize(corpus, folder(spark, data_dir, "features", "presets"))
     preds = spark.createDataFrame([], "preset string, topic string, is_train boolean, label double, score double")
     for p in presets:
         rows = data.where(F.col("n_tokens") >= p.min_tokens).withColumnRenamed(f"f{p.num_features}", "features")
@@ -240,7 +251,7 @@ def compare_training_presets(spark: SparkSession, data_dir: str, topics: list[st
         for topic, model in MD.fit_topics(rows.where(is_train), topics, p.make).items():
             scored = MD.scored(model, rows.withColumn("id", F.struct("id", is_train.alias("is_train"))), topic)
             preds = preds.union(scored.select(F.lit(p.name), "topic", "id.is_train", "label", "score"))
-    preds = MD.materialize(preds, _folder(spark, data_dir, "predictions", "presets"))
+    preds = MD.materialize(preds, folder(spark, data_dir, "predictions", "presets"))
     counts = preds.groupBy("preset", "topic").agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
     auc = M.area_under_roc(preds, ["preset", "topic", "is_train"]).groupBy("preset", "topic").agg(
         F.max(F.when(F.col("is_train"), F.col("auc"))).alias("auc_train"), F.max(F.when(~F.col("is_train"), F.col("auc"))).alias("auc_test")
