@@ -5,7 +5,8 @@ branch by a minwise token of their set, so similar documents tend to stay togeth
 all sets are compared in full. The members of a large node are compared with the most typical of them,
 then branch again by a further token of that tree's own. A pair that one tree separates meets in
 another, and the number of trees sets the recall: two documents of similarity s miss each other in all
-nodes of level k with probability (1 - s^k)^trees.
+nodes of level k with probability (1 - s^k)^trees. Members of a node first compare one byte of each
+minwise token, so that only texts with a likely partner travel to be compared in full.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ TREES = 10
 TOKENS = 80
 # Nodes of more documents branch again; smaller ones are compared in one task.
 LEAF = 3000
+# A longer document counts as one for each so many shingles, unless its node has only FEW.
+LONG = 5000
+FEW = 8
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # One odd multiplier and one offset for each minwise token, from a fixed seed.
@@ -84,15 +88,17 @@ def typicality(sets: DataFrame) -> DataFrame:
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """Small groups of sets that may be similar: columns cluster and key.
 
-    sets: distinct sets with key and tokens. Equal groups of several trees are given once.
+    sets: distinct sets with key, n and tokens. Equal groups of several trees are given once.
     """
     tree = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
-    rows, typical, groups = sets.select("key", tree).select("key", "tree", F.xxhash64("tree", "token").alias("node")), None, None
+    load = F.greatest(F.col("n") / LONG, F.lit(1.0)).alias("load")
+    rows, typical, groups = sets.select("key", load, tree).select("key", "load", "tree", F.xxhash64("tree", "token").alias("node")), None, None
     for used in range(TREES, TOKENS + 1, TREES):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("members"), F.sum("load").alias("n")).where("members > 1")
         rows = rows.join(sizes, "node").checkpoint()
-        leaves = rows.where(F.col("n") <= LEAF).select("key", "node")
-        large = rows.where(F.col("n") > LEAF)
+        fits = (F.col("n") <= LEAF) | (F.col("members") <= FEW)
+        leaves = rows.where(fits).select("key", "node")
+        large = rows.where(~fits)
         done = large.isEmpty()
         if not done:
             # A set that branches off alone would meet nobody, so all are first dealt out in parts, each with the node's centre.
@@ -106,10 +112,78 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         if done:
             break
         token = F.get("tokens", F.col("tree") + used)
-        rows = large.select("key", "tree", "node").join(sets, "key").select("key", "tree", F.xxhash64("node", token).alias("node"))
+        rows = large.select("key", "load", "tree", "node").join(sets.select("key", "tokens"), "key").select("key", "load", "tree", F.xxhash64("node", token).alias("node"))
     return groups.dropDuplicates(["cluster"]).select("cluster", F.explode("keys").alias("key"))
 
 
+def _first_of_group(linked: np.ndarray) -> list[int]:
+    """For each row of a symmetric table of links, the first row of its group."""
+    first = [-1] * len(linked)
+    for k in range(len(linked)):
+        if first[k] < 0:
+            first[k], queue = k, [k]
+            while queue:
+                for j in np.flatnonzero(linked[queue.pop()]).tolist():
+                    if first[j] < 0:
+                        first[j] = k
+                        queue.append(j)
+    return first
+
+
+def least_agreement(percent: int) -> int:
+    """Minwise tokens on which two sets that are linked agree, but for one pair in some millions."""
+    share = percent / 100
+    return int(TOKENS * share - 5.6 * (TOKENS * share * (1 - share)) ** 0.5)
+
+
+def likely_groups(tokens: np.ndarray, least: int) -> list[int]:
+    """For each row of tokens the first row of its group: rows that agree in ``least`` places, directly or through others."""
+    if len(tokens) == 2:
+        return [0, int((tokens[0] == tokens[1]).sum() < least)]
+    return _first_of_group(np.concatenate([(tokens[k : k + 32, None] == tokens).sum(axis=2, dtype=np.int32) >= least for k in range(0, len(tokens), 32)]))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """Keys and values of each run of rows (cluster, key, value) with one cluster."""
+    cluster, keys, values = None, [], []
+    for batch in batches:
+        for c, key, value in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            if c != cluster:
+                if len(keys) > 1:
+                    yield keys, values
+                cluster, keys, values = c, [], []
+            keys.append(key)
+            values.append(value)
+    if len(keys) > 1:
+        yield keys, values
+
+
+def likely_clusters(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The parts of each group whose members may be linked, by one byte of each minwise token: columns cluster and key."""
+    least = least_agreement(percent)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list[bytes]] = []
+
+        def rows() -> pa.RecordBatch:
+            ids = [xxh3_64_intdigest(b"".join(keys)) - (1 << 63) for keys in found]
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.binary()))], ["cluster", "keys"])
+
+        for keys, tokens in _runs(batches):
+            parts: dict[int, list[bytes]] = {}
+            for key, first in zip(keys, likely_groups(np.frombuffer(b"".join(tokens), np.uint8).reshape(len(keys), -1), least), strict=True):
+                parts.setdefault(first, []).append(key)
+            found += [sorted(part) for part in parts.values() if len(part) > 1]
+            if len(found) > 4096:
+                yield rows()
+                found = []
+        yield rows()
+
+    short = sets.select("key", F.unhex(F.array_join(F.transform("tokens", lambda t: F.lpad(F.hex(t.bitwiseAND(255)), 2, "0")), "")).alias("short"))
+    together = groups.join(short, "key").select("cluster", "key", "short").repartition("cluster").sortWithinPartitions("cluster")
+    return together.mapInArrow(task, "cluster long, keys array<binary>").dropDuplicates(["cluster"]).select("cluster", F.explode("keys").alias("key"))
+
+
 def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     """For each set, the first set of its group: sets linked directly or through others."""
     n = len(sets)
@@ -118,7 +192,7 @@ def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     shared = counts[column] > 1
     number = np.cumsum(counts > 1) - 1
     owner, column = owner[shared], number[column[shared]]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((n, n))
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     columns = int(column[-1]) + 1 if len(column) else 0
@@ -128,43 +202,26 @@ def similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
         block = np.zeros((n, width), np.float32)
         block[owner[a:b], column[a:b] - start] = 1
         common += block @ block.T
-    # common >= percent of the union, with the union written as both sizes less what is common
-    sizes = np.array([len(s) for s in sets], np.float32)
-    linked = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
-    first = [-1] * n
-    for k in range(n):
-        if first[k] < 0:
-            first[k], queue = k, [k]
-            while queue:
-                for j in np.flatnonzero(linked[queue.pop()]).tolist():
-                    if first[j] < 0:
-                        first[j] = k
-                        queue.append(j)
-    return first
+    # common >= percent of the union, with the union written as both sizes less what is common; all are whole numbers
+    sizes = np.array([len(s) for s in sets], np.float64)
+    return _first_of_group((100 + percent) * common >= percent * (sizes[:, None] + sizes))
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows of one cluster: columns a and b."""
-    cluster, keys, sets = None, [], []
+def links_within(together: DataFrame, percent: int) -> DataFrame:
+    """Links within each cluster of rows (cluster, key, text) that stand one after another: columns a and b."""
 
-    def found() -> pa.RecordBatch:
-        pairs = [(keys[k], keys[f]) for k, f in enumerate(similar(sets)) if f != k] if len(keys) > 1 else []
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in _runs(batches):
+            pairs = [(keys[k], keys[f]) for k, f in enumerate(similar([shingles(t) for t in texts], percent)) if f != k]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
 
-    for batch in batches:
-        for c, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            if c != cluster:
-                yield found()
-                cluster, keys, sets = c, [], []
-            keys.append(key)
-            sets.append(shingles(text))
-    yield found()
+    return together.mapInArrow(task, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
-    Documents are linked if their shingles have 85 % of their union in common. component_id is the
+    Documents are linked if their shingles have ``percent`` hundredths of their union in common. component_id is the
     smallest doc_id reachable over links, itself included; kept is true for that document. Copies of a
     set are compared once. A document without words is linked with nothing. One whose id is null has no
     component_id of its own, takes that of its group if there is one, and is kept if there is none.
@@ -176,15 +233,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = source.select("doc_id", "hash", sketch("text").alias("s")).select("doc_id", "hash", "s.*").checkpoint()
 
     # one document stands for all with the same set
-    sets = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "hash")).alias("one"), F.min("doc_id").alias("least"), F.any_value("tokens").alias("tokens")).checkpoint()
-    groups = candidate_groups(sets.select("key", "tokens")).checkpoint()
+    sets = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "hash")).alias("one"), F.min("doc_id").alias("least"), F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens")).checkpoint()
+    groups = likely_clusters(candidate_groups(sets.select("key", "n", "tokens")), sets, percent).checkpoint()
 
     wanted = groups.select("key").distinct().join(sets.select("key", "one.*"), "key")
     texts = source.withColumnRenamed("doc_id", "id").join(wanted.withColumnRenamed("hash", "h"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("h"))).select("key", "text")
     together = groups.join(texts, "key").select("cluster", "key", "text").repartition("cluster").sortWithinPartitions("cluster")
-    links = together.mapInArrow(_links, "a binary, b binary")
-
-    roots = connected_components(links).select(F.col("vertex").alias("key"), "root")
+    roots = connected_components(links_within(together, percent)).select(F.col("vertex").alias("key"), "root")
     named = sets.select("key", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component_id"))
     found = rows.join(named.join(smallest, "root").select("key", "component_id"), "key", "left")
