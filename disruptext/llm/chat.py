@@ -36,9 +36,29 @@ def escape(text: str, controls: Sequence[str] = ("\\", "###", "</turn>")) -> str
     return re.sub("|".join(map(re.escape, controls)), lambda m: ESCAPES[m[0]], text)
 
 
-def marked_template(messages: list[Message]) -> str:
-    """Turns as "### role: text </turn>", one a line, with control strings in roles and texts escaped."""
-    return "".join(f"### {escape(m['role'], list(ESCAPES))}: {escape(m['text'])} </turn>\n" for m in messages)
+class MarkedTemplate:
+    """Turns as "### role: text </turn>", one a line, with control strings in roles and texts escaped.
+
+    A conversation is rendered again for each of its turns, so the output of all but the last message is remembered.
+    """
+
+    def __init__(self) -> None:
+        self.earlier: list[Message] = []
+        self.output = ""
+
+    def __call__(self, messages: list[Message]) -> str:
+        if messages[:-1][: len(self.earlier)] != self.earlier:
+            self.earlier, self.output = [], ""
+        for message in messages[len(self.earlier) : -1]:
+            self.output += self.turn(message)
+            self.earlier.append(message)
+        return "".join([self.output, *map(self.turn, messages[-1:])])
+
+    def turn(self, message: Message) -> str:
+        return f"### {escape(message['role'], list(ESCAPES))}: {escape(message['text'])} </turn>\n"
+
+
+marked_template = MarkedTemplate()
 
 
 def unescape(column: Column) -> Column:

@@ -9,6 +9,7 @@ is found in the rewritten text is reported, and can be removed, where it stands
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -161,10 +162,15 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     found = [(*x, False) for x in identifiers(text)]
     plain = undisguise(text)
     if plain.starts is not None:
+        places = {kind: [(start, end) for k, start, end, _ in found if k == kind] for kind in KINDS}
+        done = dict.fromkeys(KINDS, 0)
         for kind, start, end in identifiers(plain.text):
             start, end = int(plain.starts[start]), int(plain.ends[end - 1])
-            if not any(k == kind and start < e and s < end for k, s, e, _ in found):
+            # both lists are in order and free of overlaps, so one neighbour in each decides
+            before = bisect_left(places[kind], (end,))
+            if start >= done[kind] and not (before and places[kind][before - 1][1] > start):
                 found.append((kind, start, end, True))
+                done[kind] = end
         found.sort(key=lambda x: (KINDS.index(x[0]), x[1]))
     return found
 

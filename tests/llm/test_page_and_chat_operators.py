@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,39 @@ def test_layout_names_and_open_heads_hide_nothing():
         assert "Buy" not in main_text.main_text(f"<body><div class='{name}'>Buy</div>{story}")
 
 
+def test_end_tags_may_be_left_out():
+    story = "<p>" + "A long story. " * 30
+    for start in ("<p class='share'>Share", "<ul><li class=ad>Buy<li>One</ul>", "<dl><dt class=ad>Buy<dd>Two</dl>", "<table><tr><td class=ad>Buy<td>Three</table>"):
+        text = main_text.main_text(f"<body><div>{start}{story}")
+        assert "A long story." in text and "Buy" not in text and "Share" not in text
+
+
+def test_furniture_inside_an_article_is_left_out():
+    story = "<p>" + "A long story. " * 30 + "</p>"
+    for name in ("user-comments", "reader-comments", "comment-body", "newsletter-signup", "ad-slot", "readerComments"):
+        assert main_text.main_text(f"<article>{story}<div class='{name}'>Nice, I like it.</div></article>") == ("A long story. " * 30).strip()
+    for name in ("my-comments-theme", "page-with-newsletter-box on"):
+        assert "A long story." in main_text.main_text(f"<body><div class='{name}'>{story}</div>")
+
+
+def test_running_text_chooses_the_region(monkeypatch):
+    """A page whose markup names nothing: only the ratios tell its menus from its story."""
+    links = "<div>" + "".join(f"<div><b><i><a href='/{k}'>Part {k}</a></i></b></div>" for k in range(12)) + "</div>"
+    page = f"<body>{links}<div><h2>Title</h2>" + "".join(f"<p>{'Some words of a story. ' * 5}</p>" for _ in range(9)) + f"</div>{links}"
+    text = main_text.main_text(page)
+    assert text.startswith("Title\n\nSome words") and text.count("story") == 45 and "Part" not in text
+    right = main_text.running_text
+    monkeypatch.setattr(main_text, "running_text", lambda ratios: ~right(ratios))
+    assert "Part" in main_text.main_text(page)
+
+
+def test_very_long_pages_take_seconds():
+    start = time.process_time()
+    assert main_text.main_text("<p>Story</p>" + "<div>a" * 100_000).count("a") > 99_000
+    assert main_text.main_text("<ul>" + "<li><b>a" * 100_000).count("a") > 99_000
+    assert time.process_time() - start < 60
+
+
 def test_smoothing_and_clusters():
     import numpy as np
 
@@ -125,3 +160,13 @@ def test_any_template_is_located_and_rewriting_is_detected(rows):
     rewritten = chat.format_conversations(rows.where("conv_id = 2"), last_only).first()
     assert rewritten["rewrites_history"] and rewritten["turns"] is None
     assert chat.format_conversations(rows.where(F.lit(False))).count() == 0
+
+
+def test_a_very_long_conversation_takes_seconds():
+    messages = [{"role": ("user", "assistant")[k % 2], "text": f"Turn {k} ###"} for k in range(10_000)]
+    start = time.process_time()
+    found = chat.locate_turns(messages, chat.marked_template, ("assistant",))
+    assert time.process_time() - start < 60
+    assert found["formatted"] == "".join(chat.marked_template([m]) for m in messages)
+    last = found["turns"][-1]
+    assert last["trained"] and found["formatted"][last["text_start"] : last["text_end"]] == "Turn 9999 \\h"

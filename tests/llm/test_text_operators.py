@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -163,3 +164,12 @@ def test_benchmark_passages(spark, monkeypatch):
             for p in r["contamination"]["passages"]:
                 assert words(r["text"][p["start"] : p["end"]]) == words(r["text"])[p["first"] : p["last"] + 1]
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).where("contamination.n_hit > 0").count() == 0
+
+
+def test_very_many_identifiers_take_seconds():
+    """Made-up addresses, half of them disguised."""
+    text = " ".join(f"user{k} (at) host{k} dot com and a{k}@b.org" for k in range(50_000))
+    start = time.process_time()
+    found = personal_data.personal_spans(text)
+    assert len(found) == 100_000 and sum(disguised for *_, disguised in found) == 50_000
+    assert time.process_time() - start < 60
