@@ -31,9 +31,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays. Documents without an id cannot be told apart and stay.
+    Near copies share 80 % of their runs of five words. Of rows that repeat both id and text one stays. Documents without an id cannot be told apart and stay.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
 
