@@ -2,15 +2,18 @@
 
 Phrases are counted in tries over word ids whose leaves are hash tables. A table that grows too large
 bursts into one table for each next word. A task that holds too many phrases gives up its largest
-subtrees as sorted runs, which Spark merges by phrase. Words are counted first, then pairs of frequent
-words, then longer phrases of frequent pairs, because no phrase is more frequent than its parts.
+subtrees as sorted runs, which Spark merges by phrase. Most phrases are rare, and no phrase is more frequent than
+its parts. So words are counted first, then hashes of ever longer phrases whose parts are all frequent: tasks
+write them as sorted runs, which are merged for one range of hashes at a time. The tries only get what is left.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,12 @@ from disruptext.session import shared_root
 
 LONGEST = 4
 # Bytes of text split into words at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 # Phrases in a hash table before it bursts, and in a task before it gives up subtrees.
 BURST = 1 << 14
 PHRASES = 1 << 20
+# Hashes that a task gathers before it counts them, and about as many that are merged at once.
+HASHES = 1 << 21
 # Words that a task numbers before it starts again.
 WORDS = 1 << 21
 # Most bits of a filter, which is sent to every task: 16 MB.
@@ -35,22 +40,13 @@ WORD = (1 << 32) - 1
 COUNTS = "lang string, phrase binary, n long"
 # Lower case for A-Z, a space for a tab, and a line feed for every sign that ends a piece.
 CLEAN = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
+GAP = re.compile(rb"[ \n]")
 
 
-def word_hash(lang: str, word: bytes) -> int:
-    return xxh3_64_intdigest(word, xxh3_64_intdigest(lang))
+class HashFilter:
+    """A set of hashes in a fixed number of bits. It may seem to hold more, never less.
 
-
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-class PhraseFilter:
-    """A set of phrase hashes in a fixed number of bits. It may seem to hold more, never less.
-
-    With very many phrases it lets everything pass: counting then takes longer, with the same result.
+    With very many hashes it lets everything pass: counting then takes longer, with the same result.
     """
 
     def __init__(self, hashes: DataFrame):
@@ -63,10 +59,6 @@ class PhraseFilter:
         slots[bits["slot"].to_numpy()] = bits["bits"].to_numpy()
         self.bits = slots.tobytes()
 
-    def __contains__(self, hashed: int) -> bool:
-        a, b = hashed & self.mask, hashed >> 32 & self.mask
-        return bool(self.bits[a >> 3] >> (a & 7) & self.bits[b >> 3] >> (b & 7) & 1)
-
     def having(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash whether the set holds it."""
         bits, found = np.frombuffer(self.bits, np.uint8), np.ones(len(hashes), np.uint8)
@@ -133,74 +125,149 @@ def _phrases(node: dict, prefix: int, shift: int) -> Iterator[tuple[int, int]]:
             yield prefix | rest << shift, n
 
 
-class _Words(dict):
-    """The ids of one language's words, given as they are met: 0 for a word that the filter lacks."""
+@lru_cache(maxsize=4)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of an odd number modulo 2^64, and those of its inverse."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, x, np.uint64)]).cumprod(dtype=np.uint64) for x in (base, pow(base, -1, 1 << 64)))
 
-    def __init__(self, lang: str, counter: PhraseCounter):
-        super().__init__({b"": -1, b"\n": 0})
-        self.lang, self.counter = lang, counter
 
-    def __missing__(self, word: bytes) -> int:
-        counter, hashed = self.counter, word_hash(self.lang, word)
-        counter.met += 1
-        if counter.frequent_words is not None and hashed not in counter.frequent_words:
-            self[word] = 0
-            return 0
-        self[word] = found = len(counter.spelled)
-        counter.spelled.append(word)
-        counter.langs.append(self.lang)
-        counter.hashes.append(hashed)
-        return found
+def _mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    mixed = (a ^ (a >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + b
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+class Words:
+    """The words of a stretch of cleaned text: where they stand, their hashes, and which follow each other in one piece.
+
+    The first ``seen`` words were already part of the stretch before.
+    """
+
+    def __init__(self, lang: str, data: bytes, seen: int = 0):
+        signs = np.frombuffer(data, np.uint8)
+        gap = np.concatenate([[True], (signs == 32) | (signs == 10), [True]])
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        self.lang, self.data, self.seen, self.starts, self.ends = lang, data, seen, edges[::2], edges[1::2]
+        powers, inverses = _powers(1 << len(signs).bit_length())
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(signs * powers[: len(signs)], dtype=np.uint64)])
+        self.hashes = _mixed((sums[self.ends] - sums[self.starts]) * inverses[self.starts], np.uint64(xxh3_64_intdigest(lang)))
+        piece = np.searchsorted(np.flatnonzero(signs == 10), self.starts)
+        self.linked = piece[1:] == piece[:-1]
+
+    def phrases(self, filters: list[HashFilter | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Where phrases begin, and their hashes: phrases of one word, of two and so on, as far as each length's filter has them.
+
+        The last ones are a word longer than the filters reach. Without a filter (None) all phrases of a length count.
+        """
+        starts, hashes, found = np.arange(len(self.hashes)), self.hashes, []
+        for length, known in enumerate(filters, 1):
+            if known is not None:
+                fits = known.having(hashes)
+                starts, hashes = starts[fits], hashes[fits]
+            found.append((starts, hashes))
+            # two such phrases that overlap but for one word make a longer one
+            begins = np.zeros(len(self.hashes) + 1, bool)
+            begins[starts] = True
+            both = np.flatnonzero(begins[starts + 1])
+            both = both[self.linked[starts[both]]]
+            starts, hashes = starts[both], _mixed(hashes[both], self.hashes[starts[both] + length])
+        return [*found, (starts, hashes)]
+
+
+def cleaned_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Joined texts of one language after another."""
+    waiting, size = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+            text = text.as_py()
+            waiting.setdefault(lang.as_py(), []).append(text)
+            size += len(text)
+            if size > CHUNK:
+                yield from ((k, b"\n".join(texts).translate(CLEAN)) for k, texts in waiting.items())
+                waiting, size = {}, 0
+    yield from ((k, b"\n".join(texts).translate(CLEAN)) for k, texts in waiting.items())
+
+
+def stretches(lang: str, data: bytes, again: int) -> Iterator[Words]:
+    """The words of a long text, cut between words. Each stretch repeats the last ``again`` words of the one before."""
+    start = end = seen = 0
+    while end < len(data):
+        gap = GAP.search(data, end + CHUNK)
+        end = gap.start() if gap else len(data)
+        words = Words(lang, data[start:end], seen)
+        yield words
+        seen = min(again, len(words.starts))
+        start = start + int(words.starts[-seen]) if seen else end
+
+
+def _batch(rows: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
+    kinds = (pa.string(), pa.binary(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["lang", "phrase", "n"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, Counter] = {}
+
+    def rows() -> pa.RecordBatch:
+        return _batch([(lang, word, n) for lang, count in counts.items() for word, n in count.items()])
+
+    for lang, data in cleaned_texts(batches):
+        start = 0
+        while start < len(data):
+            gap = GAP.search(data, start + CHUNK)
+            end = gap.start() if gap else len(data)
+            counts.setdefault(lang, Counter()).update(data[start:end].split())
+            start = end
+            if sum(map(len, counts.values())) > PHRASES:
+                yield rows()
+                counts.clear()
+    yield rows()
 
 
 class PhraseCounter:
-    """Counts the phrases of one task's texts, in bounded memory."""
+    """Counts the phrases of two words or more that the filters of their lengths have, in bounded memory."""
 
-    def __init__(self, lengths: range, frequent_words: PhraseFilter | None, frequent_pairs: PhraseFilter | None):
-        self.lengths, self.frequent_words, self.frequent_pairs = lengths, frequent_words, frequent_pairs
-        self.trie = PhraseTrie(lengths[-1])
+    def __init__(self, filters: list[HashFilter | None]):
+        """filters: for phrases of one word, of two and so on."""
+        self.filters, self.trie = filters, PhraseTrie(len(filters))
         self.forget_words()
 
     def forget_words(self) -> None:
-        self.words, self.spelled, self.langs, self.hashes, self.met = {}, [b""], [""], array("Q", [0]), 0
+        self.ids: dict[str, dict[bytes, int]] = {}
+        self.spelled, self.langs = [b""], [""]
+
+    def number(self, words: Words, which: np.ndarray) -> list[int]:
+        """The ids of some of the words, from 1, given as they are met."""
+        ids, spelled, found = self.ids.setdefault(words.lang, {}), self.spelled, []
+        for start, end in zip(words.starts[which].tolist(), words.ends[which].tolist(), strict=True):
+            word = words.data[start:end]
+            known = ids.get(word)
+            if known is None:
+                known = ids[word] = len(spelled)
+                spelled.append(word)
+                self.langs.append(words.lang)
+            found.append(known)
+        return found
 
-    def read(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        """Count the phrases of some texts of one language; yields what no longer fits."""
-        words = self.words.get(lang) or self.words.setdefault(lang, _Words(lang, self))
-        data = b"\n".join(texts).translate(CLEAN).replace(b"\n", b" \n ")
-        before, start = np.zeros(0, np.int64), 0
-        while start < len(data):
-            end = data.find(b" ", start + CHUNK)
-            end = len(data) if end < 0 else end
-            ids = np.fromiter(map(words.__getitem__, data[start:end].split(b" ")), np.int64)
-            ids = np.concatenate([before, ids[ids >= 0]])
-            for length in self.lengths:
-                for phrase, n in Counter(self.phrases(ids, length, len(before))).items():
+    def read(self, lang: str, data: bytes) -> Iterator[pa.RecordBatch]:
+        """Count the phrases of a cleaned text; yields what no longer fits."""
+        for words in stretches(lang, data, len(self.filters) - 1):
+            for length, (starts, hashes) in enumerate(words.phrases(self.filters)[1:-1], 2):
+                new = starts + length > words.seen
+                # equal phrases are spelled once
+                _, one, counts = np.unique(hashes[new], return_index=True, return_counts=True)
+                one = starts[new][one]
+                phrases = self.number(words, one)
+                for k in range(1, length):
+                    phrases = [phrase | word << 32 * k for phrase, word in zip(phrases, self.number(words, one + k), strict=True)]
+                for phrase, n in zip(phrases, counts.tolist(), strict=True):
                     self.trie.add(phrase, n)
-            before, start = ids[max(len(ids) - self.lengths[-1] + 1, 0) :], end
             if self.trie.size > PHRASES:
                 yield from self.give_up(PHRASES // 2)
-        if self.met > WORDS:
-            yield from self.give_up(0)
-            self.forget_words()
-
-    def phrases(self, ids: np.ndarray, length: int, seen: int) -> list[int]:
-        """All phrases of one length that end after the first ``seen`` words; 0 stands between pieces."""
-        ids = ids[max(seen - length + 1, 0) :]
-        n = len(ids) - length + 1
-        if n <= 0:
-            return []
-        fits = ids > 0
-        if length > 1:
-            fits = fits[:-1] & fits[1:]
-            if self.frequent_pairs is not None:
-                hashes, at = np.array(self.hashes, np.uint64), np.flatnonzero(fits)
-                fits[at] = self.frequent_pairs.having(pair_hash(hashes[ids[at]], hashes[ids[at + 1]]))
-        starts = np.flatnonzero(np.logical_and.reduce([fits[k : k + n] for k in range(max(length - 1, 1))]))
-        found = ids[starts].tolist()
-        for k in range(1, length):
-            found = [phrase | word << 32 * k for phrase, word in zip(found, ids[starts + k].tolist(), strict=True)]
-        return found
+            if len(self.spelled) > WORDS:
+                yield from self.give_up(0)
+                self.forget_words()
 
     def give_up(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Subtrees of the trie as sorted runs of rows, until at most ``keep`` phrases are left."""
@@ -220,48 +287,79 @@ class PhraseCounter:
         return b" ".join(words)
 
 
-def _batch(rows: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
-    kinds = (pa.string(), pa.binary(), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["lang", "phrase", "n"])
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs: columns lang, phrase and n. texts: columns lang and text (binary)."""
+    return _summed(texts.mapInArrow(_count_words, COUNTS))
 
-def count_phrases(texts: DataFrame, lengths: range, frequent_words: PhraseFilter | None = None, frequent_pairs: PhraseFilter | None = None) -> DataFrame:
-    """How often each phrase of the given lengths occurs: columns lang, phrase (words joined by spaces) and n.
 
-    texts: columns lang and text (binary). With filters, phrases of other words or pairs are left out.
+def frequent_hashes(texts: DataFrame, filters: list[HashFilter], least: int, ranges: int) -> DataFrame:
+    """The hashes of phrases, one word longer than the filters reach, that may occur ``least`` times: column hash.
+
+    Phrases whose hashes are equal count as one, so the result may hold some phrases too many. Tasks count
+    their hashes and write them as sorted runs, one for each of so many ranges, and each range is merged by itself.
     """
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, waiting, size = PhraseCounter(lengths, frequent_words, frequent_pairs), {}, 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def runs() -> pa.RecordBatch:
+            hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            borders = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+            filled = np.flatnonzero(np.diff(borders)).tolist()
+            parts = [[values[borders[k] : borders[k + 1]].tobytes() for k in filled] for values in (hashes, n.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *(pa.array(part, pa.binary()) for part in parts)], ["range", "hashes", "counts"])
+
+        for lang, data in cleaned_texts(batches):
+            for words in stretches(lang, data, len(filters)):
+                starts, hashes = words.phrases(filters)[-1]
+                waiting.append(hashes[starts + len(filters) + 1 > words.seen])
+                size += len(waiting[-1])
+                if size > HASHES:
+                    yield runs()
+                    waiting, size = [], 0
+        yield runs()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, hashes, counts = None, [], []
+
+        def frequent() -> pa.RecordBatch:
+            values, of = np.unique(np.frombuffer(b"".join(hashes), np.uint64), return_inverse=True)
+            n = np.bincount(of, np.frombuffer(b"".join(counts), np.uint32), len(values))
+            return pa.RecordBatch.from_arrays([pa.array(values[n >= least].view(np.int64))], ["hash"])
+
         for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-                text = text.as_py()
-                waiting.setdefault(lang.as_py(), []).append(text)
-                size += len(text)
-                if size > CHUNK:
-                    for k, some in waiting.items():
-                        yield from counter.read(k, some)
-                    waiting, size = {}, 0
-        for k, some in waiting.items():
-            yield from counter.read(k, some)
-        yield from counter.give_up(0)
+            for k, some, n in zip(*(batch.column(i) for i in range(3)), strict=True):
+                if k.as_py() != here:
+                    yield frequent()
+                    here, hashes, counts = k.as_py(), [], []
+                hashes.append(some.as_py())
+                counts.append(n.as_py())
+        yield frequent()
 
-    counts = texts.mapInArrow(task, COUNTS)
-    return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    runs = texts.mapInArrow(count, "range int, hashes binary, counts binary")
+    return runs.repartition("range").sortWithinPartitions("range").mapInArrow(merge, "hash long")
 
 
-def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of each word or pair of words, as the filters use it."""
-    for batch in batches:
-        words = [[word_hash(lang, w) for w in phrase.split(b" ")] for lang, phrase in zip(*(batch.column(k).to_pylist() for k in (0, 1)), strict=True)]
-        parts = np.array(words, np.uint64).reshape(len(words), -1)
-        hashes = parts[:, 0] if parts.shape[1] == 1 else pair_hash(parts[:, 0], parts[:, 1])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+def count_phrases(texts: DataFrame, filters: list[HashFilter]) -> DataFrame:
+    """How often each phrase of two words or more occurs that the filter of its length has: columns lang, phrase and n."""
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PhraseCounter(filters)
+        for lang, data in cleaned_texts(batches):
+            yield from counter.read(lang, data)
+        yield from counter.give_up(0)
+
+    return _summed(texts.mapInArrow(task, COUNTS))
 
-def phrase_filter(phrases: DataFrame) -> PhraseFilter:
-    """The filter of some words, or of some pairs of words: columns lang and phrase."""
-    return PhraseFilter(phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(_hashes, "hash long"))
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = [Words(lang, word).hashes[0] for lang, word in zip(*(batch.column(k).to_pylist() for k in (0, 1)), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64))], ["hash"])
 
 
 def _exact(column: Column | str) -> Column:
@@ -281,12 +379,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     shared_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")).where(F.length("text") > 0)
-    words = count_phrases(texts, range(1, 2)).checkpoint()
+    words = count_words(texts).checkpoint()
     frequent_words = words.where(F.col("n") >= least)
-    word_filter = phrase_filter(frequent_words)
-    pairs = count_phrases(texts, range(2, 3), word_filter).where(F.col("n") >= least).checkpoint()
-    longer = count_phrases(texts, range(3, LONGEST + 1), word_filter, phrase_filter(pairs)).where(F.col("n") >= least)
-    candidates = pairs.union(longer).withColumn("words", F.split("phrase", " ")).checkpoint()
+    filters = [HashFilter(frequent_words.select("lang", F.col("phrase").cast("binary")).mapInArrow(_hash_words, "hash long"))]
+    ranges = 64 + (words.agg(F.sum("n")).first()[0] or 0) // HASHES
+    for _ in range(1, LONGEST):
+        filters.append(HashFilter(frequent_hashes(texts, filters, least, ranges).checkpoint()))
+    candidates = count_phrases(texts, filters).where(F.col("n") >= least).withColumn("words", F.split("phrase", " ")).checkpoint()
     counts = frequent_words.union(candidates.select("lang", "phrase", "n"))
 
     def joined(first: Column | int, length: Column) -> Column:

@@ -54,23 +54,24 @@ def test_collocations_equal_brute_force(spark, texts):
 
 def test_counts_stay_the_same_when_memory_is_short(texts, monkeypatch):
     """Tables burst, subtrees are given up, words are forgotten and texts are cut all the time."""
-    roomy = count_here(texts, range(1, 5), {}, monkeypatch)
-    assert count_here(texts, range(1, 5), {"BURST": 4, "PHRASES": 50, "CHUNK": 300, "WORDS": 100}, monkeypatch) == roomy
+    roomy = count_here(texts)
+    for name, value in {"BURST": 4, "PHRASES": 50, "CHUNK": 300, "WORDS": 100}.items():
+        monkeypatch.setattr(collocations, name, value)
+    assert count_here(texts) == roomy
 
 
-def count_here(texts, lengths, limits, monkeypatch):
-    """The counter's result without Spark, under other limits of memory."""
-    for name, value in limits.items():
-        monkeypatch.setattr(collocations, name, value)
-    counter, found = collocations.PhraseCounter(lengths, None, None), Counter()
-    for lang, text in texts:
-        for batch in counter.read(lang or "und", [(text or "").encode()]):
+def count_here(texts):
+    """The counter's result without Spark and without filters."""
+    counter, found = collocations.PhraseCounter([None] * 4), Counter()
+
+    def add(batches):
+        for batch in batches:
             for row in batch.to_pylist():
                 found[row["lang"], row["phrase"]] += row["n"]
-    for batch in counter.give_up(0):
-        for row in batch.to_pylist():
-            found[row["lang"], row["phrase"]] += row["n"]
-    monkeypatch.undo()
+
+    for lang, text in texts:
+        add(counter.read(lang or "und", (text or "").encode().translate(collocations.CLEAN)))
+    add(counter.give_up(0))
     return found
 
 
