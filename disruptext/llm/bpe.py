@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Texts are encoded in groups of about this many characters, which bounds a task's memory.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
+# Texts are decoded in groups of so many.
+ROWS_AT_ONCE = 500
 # Words of more bytes are merged one by one, shorter ones together.
 LONG_WORD = 64
 NEVER = np.int64(1 << 40)
@@ -301,6 +303,38 @@ def _load(tokenizer_file: str | None) -> str:
         return f.read()
 
 
+# A worker process keeps what it has built of a vocabulary for its next tasks.
+@lru_cache(2)
+def _encoder(content: str) -> Encoder:
+    return Encoder(Vocabulary(content))
+
+
+@lru_cache(2)
+def _spelled_tokens(content: str) -> pa.Array:
+    """The bytes of every token, and an empty last one for ids that the vocabulary lacks."""
+    return pa.array([*Vocabulary(content, merges=False).tokens, b""], pa.binary())
+
+
+def decoded(rows: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The text of each row of token ids."""
+    ids, lacking = rows.flatten().to_numpy(zero_copy_only=False), len(tokens) - 1
+    spelled = tokens.take(pa.array(np.where((ids >= 0) & (ids < lacking), ids, lacking)))
+    lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    _, offsets, data = spelled.buffers()
+    ends = np.frombuffer(offsets, np.int32)[np.concatenate([[0], np.cumsum(lengths)])]
+    data = memoryview(data or b"")[: ends[-1]]
+    borders = np.frombuffer(data, np.uint8)[ends[:-1][ends[:-1] < ends[-1]]]
+    try:
+        # whole characters in every row: the bytes already are the texts
+        str(data, "utf-8")
+        whole = not ((borders & 0xC0) == 0x80).any()
+    except UnicodeDecodeError:
+        whole = False
+    if whole:
+        return pa.Array.from_buffers(pa.string(), len(rows), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data)])
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.string())
+
+
 def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of column ``text`` as the array column ``into``.
 
@@ -316,7 +350,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(content.value))
+        encoder = _encoder(content.value)
         for batch in batches:
             parts, counts = [np.zeros(0, np.int32)], [[0]]
             for group in _groups([t or "" for t in batch.to_pylist()]):
@@ -339,9 +373,9 @@ def decode(docs: DataFrame, tokenizer_file: str | None = None, ids: str = "token
 
     @F.arrow_udf(T.StringType())
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Vocabulary(content.value, merges=False).tokens
+        tokens = _spelled_tokens(content.value)
         for batch in batches:
-            yield pa.array([b"".join([tokens[i] for i in row if 0 <= i < len(tokens)]).decode("utf-8", "replace")
-                            for row in (row.as_py() or [] for row in batch)], pa.string())
+            parts = [decoded(batch.slice(k, ROWS_AT_ONCE), tokens) for k in range(0, len(batch), ROWS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(into, text_of(F.col(ids)))
