@@ -1,13 +1,16 @@
 """URL filtering by rules for hosts and paths, and by a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms of the vocabulary in a URL. A term counts only as a
-whole word, with no letter right before or after it. One strict term, or several different soft
-terms, reject the URL. Rules that name a host and a path come first.
+whole word, with no letter right before or after it, after percent signs are decoded. One strict
+term, or several different soft terms, reject the URL. Forms of one word count as one term. Rules
+that name a host and a path come first.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -15,15 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Terms that reject a URL by themselves: adult content, gambling, drug trade.
-STRICT = "porn porno xxx sex nude escort hentai casino casinos poker viagra cialis pills jackpot".split()
-# Terms that reject a URL only together: advertising, betting, sales talk.
+# Terms that reject a URL by themselves. Forms of one term are parted by slashes; an underscore is any gap between words.
+STRICT = """
+porn/porno/pornos/pornography xxx hentai milf/milfs camgirl/camgirls sexcam/sexcams livesex free_sex/sexo_gratis/sexe_gratuit
+pornhub xvideos xhamster xnxx redtube youporn sexkontakte putas
+casino/casinos/kasino onlinecasino/onlinecasinos casinoonline livecasino sportsbook/sportsbooks free_bet/free_bets free_spins
+apuestas scommesse sportwetten paris_sportifs
+viagra cialis levitra kamagra cheap_pills/diet_pills no_prescription
+warez keygen/keygens link_farm/link_farms/linkfarm click_farm/click_farms spam_farm/spam_farms
+""".split()
+# Terms that reject a URL only together: each also has harmless uses.
 SOFT = """
-ad ads adult affiliate banner bet bets betting bonus cheap click clicks coupon deal deals discount dating
-farm free hot loan loans lottery money offer offers pharmacy popup prize prizes promo rich slots spam track
-tracker tracking win winner winners x
+adult/adults sex/sexy/sexo/sexe nude/nudes/naked/nackt/desnuda/desnudas erotic/erotica/erotik/erotico/erotique escort/escorts
+webcam/webcams dating/hookup/hookups
+bet/bets/betting/wetten gambling poker roulette/ruleta slots jackpot/jackpots bonus/bonuses lottery/lotto/loteria/lotterie
+ad/ads/adverts adserver affiliate/affiliates banner/banners popup/popups tracker/trackers/tracking/track spam
+loan/loans payday replica/replicas
 """.split()
 SOFT_LIMIT = 2
+GAP = re.compile(r"[\W_]+")
 
 
 class Terms:
@@ -33,14 +46,16 @@ class Terms:
         self.finder = ahocorasick.Automaton()
         for is_strict, terms in ((False, soft), (True, strict)):
             for term in terms:
-                self.finder.add_word(term.lower(), (term.lower(), is_strict))
+                for form in term.lower().split("/"):
+                    form = form.replace("_", " ")
+                    self.finder.add_word(form, (form, term, is_strict))
         self.finder.make_automaton()
 
     def hits(self, url: str) -> tuple[int, int]:
         """How many different strict and soft terms stand in the URL as whole words."""
-        url, found = url.lower(), set()
-        for end, (term, is_strict) in self.finder.iter(url) if len(self.finder) else ():
-            start = end + 1 - len(term)
+        url, found = GAP.sub(" ", unquote(url).lower()), set()
+        for end, (form, term, is_strict) in self.finder.iter(url) if len(self.finder) else ():
+            start = end + 1 - len(form)
             if not url[max(start - 1, 0) : start].isalpha() and not url[end + 1 : end + 2].isalpha():
                 found.add((term, is_strict))
         strict = sum(is_strict for _, is_strict in found)
@@ -73,7 +88,7 @@ def judge_urls(
     The host is what follows the first "://", with A-Z in lower case, up to a slash, question mark
     or number sign; the path follows up to a question mark or number sign. A null URL or one
     without "://" has an empty host and path. A null URL has no terms and is allowed. The verdict is
-    that of the longest fitting rule, else the vocabulary's. Rows are judged one by one; columns
+    that of the longest fitting rule, else the vocabulary's. Terms are written as in ``STRICT``. Rows are judged one by one; columns
     with these names are replaced, others pass through.
     """
 

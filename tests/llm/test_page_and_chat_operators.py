@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import time
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,33 @@ def test_url_rules_and_terms(spark):
     assert {r["verdict"] for r in url_filter.judge_urls(pages, strict=(), soft=()).collect()} == {"allow"}
 
 
+HARMLESS = """
+https://shop.org/track?ref=x https://farm.org/free-range https://www.nhs.uk/pills/free-advice https://essex.gov.uk/adult-education
+https://nobelprize.org/prizes/winner https://museum.org/nude-paintings/12 https://sussexpost.org/ https://cookies.org/popular-dishes
+https://music.org/album/track/7 https://uni.edu/gambling-addiction-help
+""".split()
+HARMFUL = """
+https://pornhub.com/ https://onlinecasino.org/en https://a.org/p%6Frn https://a.org/best%20online+casino https://poker-bonus.net/
+https://a.org/Free_Spins/now https://b.org/click?to=free%2Dbets https://payday.org/loans https://ads.tracker.org/b.gif https://casino777.org
+""".split()
+
+
+def test_url_vocabulary_equals_a_plain_search(spark):
+    urls = [*HARMLESS, *HARMFUL, "", "%", "%ff%fe", "a" * 100_000 + " casino", "https://a.org/bets-bet-betting"]
+    rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    verdicts = {r["url"]: r["verdict"] for r in rows}
+    assert {u for u in HARMLESS if verdicts[u] != "allow"} == set() == {u for u in HARMFUL if verdicts[u] != "block"}
+
+    def plain(url: str, terms: list[str]) -> int:
+        text = re.sub(r"[\W_]+", " ", unquote(url).lower())
+        forms = [[f.replace("_", " ") for f in term.split("/")] for term in terms]
+        return sum(any(re.search(f"(?<![a-z]){f}(?![a-z])", text) for f in some) for some in forms)
+
+    for r in rows:
+        assert (r["strict_hits"], r["soft_hits"]) == (plain(r["url"], url_filter.STRICT), plain(r["url"], url_filter.SOFT)), r["url"][:80]
+    assert url_filter.judge_urls(spark.createDataFrame([], "url string")).count() == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><header><h1>A &amp; B</h1></header><p>First  paragraph
