@@ -16,12 +16,15 @@ from disruptext.llm import bpe, decontaminate, language, near_duplicates, person
 from disruptext.session import run_dir
 from disruptext.sources.tables import table
 
+# Words of a benchmark item that are enough to tell a copy from chance.
+LEAST_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with letters whose n-grams are those of a known language.
+    """Documents that share at least one frequent n-gram with a known language.
 
     Profiles are learned from the labelled documents. Documents without a text or without letters go, as
-    do those that share nothing with any profile. Without labelled documents none can be recognised.
+    do those in a script that no profile has. Without labelled documents none can be recognised.
     """
     profiles = language.learn_profiles(docs)
     found = language.detect_language(docs, profiles, into="_language")
@@ -31,16 +34,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Near copies share 80 % of their runs of five words. Of rows that repeat both id and text one stays. Documents without an id cannot be told apart and stay.
+    Near copies share 80 % of their runs of five words. Of rows that repeat both id and text one stays.
+    A document without an id stays only if its group has none with an id, and once for each group.
     """
-    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    # ids of their own, above all others and equal for equal texts, for documents that have none
+    own = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    named = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), own))
+    kept = near_duplicates.near_duplicates(named, doc_id="_key", percent=80).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return named.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no ten words in a row, and no whole shorter item, with the benchmark."""
-    windows = decontaminate.benchmark_windows(table(spark, data_dir, "benchmark"))
+    """Documents that share no ten words in a row, and no whole item of five to nine words, with the benchmark.
+
+    Shorter items, such as a city's name as an answer, prove nothing: a copied question gives the copy away.
+    """
+    items = table(spark, data_dir, "benchmark")
+    windows = decontaminate.benchmark_windows(items.where(F.regexp_count("text", F.lit(decontaminate.WORD.pattern)) >= LEAST_WORDS))
     found = decontaminate.find_contamination(docs, windows, into="_found")
     return found.where(F.col("_found.n_hit") == 0).drop("_found")
 

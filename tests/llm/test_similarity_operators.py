@@ -124,11 +124,15 @@ def test_pipeline_stages(spark, tmp_path):
     item, clean = "what is the capital of the green island in the northern sea", [prose(80) for _ in range(6)]
     texts = {k: t for k, t in enumerate(clean)}
     texts |= {10: clean[0] + " end", 11: clean[1], 12: f"{prose(40)} {item} {prose(40)}", 13: prose(60) + " joe@example.org", 14: "12345", 15: None}
-    rows = [(k, t, "en", "s", len(t or "")) for k, t in texts.items()]
+    lone = prose(70)
+    without_id = [clean[2], clean[3] + " end", lone, lone, lone + " end"]
+    rows = [(k, t, "en", "s", len(t or "")) for k, t in [*texts.items(), *((None, t) for t in without_id)]]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    out = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert set(out) == {0, 1, 2, 3, 4, 5, 13}
+    spark.createDataFrame([(1, item), (2, "river"), (3, "The green house"), (4, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    out = {r["doc_id"]: r for r in found}
+    assert set(out) == {None, 0, 1, 2, 3, 4, 5, 13} and len(found) == 8
+    assert out[None]["text"] in (lone, lone + " end")
     assert all(out[k]["text"] == clean[k] for k in range(6))
     assert out[13]["text"].endswith(" [EMAIL]") and out[13]["n_chars"] == len(out[13]["text"]) and out[13]["token_ids"]
     empty = spark.read.parquet(str(tmp_path / "documents.parquet")).limit(0)
