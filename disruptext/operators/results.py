@@ -56,6 +56,41 @@ def apply_edits(history: DataFrame, edits: DataFrame, editable: list[str] = EDIT
     return out.select(*cols)
 
 
+def flags_by_month(history: DataFrame, edits: DataFrame, flags: list[str] = HISTORY_FLAGS) -> DataFrame:
+    """id, month_end and the flags of every record as they stood at each month's end.
+
+    A record has a row for each month from its creation to the last month in which anything was created or
+    edited, or until it was deleted. ``history`` holds the records as first classified. Edits count in order of
+    (edited_at, edit_id), those dated before their record from its first month on. Edits are first reduced to
+    one change for each record and month, so a record with a great many edits is no special case. Records
+    without a creation time belong to no month.
+    """
+    month = F.trunc(F.col("edited_at").cast("date"), "month")
+    changes = edits.withColumn("_month", month).groupBy(F.col("classification_id").alias("id"), "_month")
+    order, is_update = F.struct("edited_at", "edit_id"), F.col("method").isin(UPDATE_METHODS)
+    monthly = changes.agg(
+        F.coalesce(F.bool_or(F.col("method") == DELETE_METHOD), F.lit(False)).alias("_deleted"),
+        *[F.max_by(F.col(c), F.when(is_update & F.col(c).isNotNull(), order)).alias(c) for c in flags],
+    )
+    per_record = monthly.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("_month", *flags))).alias("_changes"),
+        F.min(F.when(F.col("_deleted"), F.col("_month"))).alias("_gone"),
+    )
+    # one value: the last month of all
+    ends = history.select(F.max("created_at").alias("t")).union(edits.select(F.max("edited_at")))
+    last = ends.select(F.trunc(F.max("t").cast("date"), "month")).first()[0]
+    first = F.trunc(F.col("created_at").cast("date"), "month")
+    months = F.explode(F.sequence(first, F.lit(last).cast("date"), F.expr("interval 1 month")))
+    rows = history.join(per_record, "id", "left").where("created_at is not null").withColumn("_at", months)
+
+    def standing(flag: str):
+        known = F.filter("_changes", lambda x: (x["_month"] <= F.col("_at")) & x[flag].isNotNull())
+        return F.coalesce(F.try_element_at(known, F.lit(-1))[flag], F.col(flag)).alias(flag)
+
+    alive = F.col("_gone").isNull() | (F.col("_at") < F.col("_gone"))
+    return rows.where(alive).select("id", F.last_day("_at").alias("month_end"), *[standing(c) for c in flags])
+
+
 def delete_results(history: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     """The history without the records whose id is listed."""
     listed = ids.select(F.col(key).alias("id")).where(F.col("id").isNotNull()).distinct()

@@ -47,6 +47,30 @@ GROUP BY {_HISTORY_KEYS}
 """
 
 
+def flags_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags of every classified item as users had left them at the end of each month."""
+    t = Tables(spark, data_dir)
+    return R.flags_by_month(t.classifications, t.classification_edits)
+
+
+_STANDING = ",\n  ".join(
+    f"""coalesce((SELECT arg_max(e.{c}, (e.edited_at, e.edit_id)) FROM classification_edits e
+    WHERE e.classification_id = h.id AND e.method <> 'DELETE' AND e.{c} IS NOT NULL AND e.edited_at < m.month + INTERVAL 1 MONTH), h.{c}) AS {c}"""
+    for c in HISTORY_FLAGS
+)
+
+# Every edit replayed for every month from a record's creation on.
+FLAGS_AT_MONTH_END_SQL = f"""
+WITH t AS (SELECT created_at AS t FROM classifications UNION ALL SELECT edited_at FROM classification_edits),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(t))::TIMESTAMP, date_trunc('month', max(t))::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM t)
+SELECT h.id, last_day(m.month) AS month_end,
+  {_STANDING}
+FROM classifications h JOIN m ON h.created_at < m.month + INTERVAL 1 MONTH
+WHERE NOT EXISTS (SELECT 1 FROM classification_edits e
+  WHERE e.classification_id = h.id AND e.method = 'DELETE' AND e.edited_at < m.month + INTERVAL 1 MONTH)
+"""
+
+
 def export_classifications_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every classified record as one JSON object, also written as JSON-lines files."""
     records = R.to_json_records(Tables(spark, data_dir).classifications)

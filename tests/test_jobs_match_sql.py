@@ -36,6 +36,7 @@ CASES = [
     ("training_split_vocabulary", lexicon_jobs.training_split_vocabulary, lexicon_jobs.TRAINING_SPLIT_VOCABULARY_SQL),
     ("dictionary_coverage", lexicon_jobs.dictionary_coverage, lexicon_jobs.DICTIONARY_COVERAGE_SQL),
     ("apply_classification_edits", history_jobs.apply_classification_edits, history_jobs.APPLY_CLASSIFICATION_EDITS_SQL),
+    ("flags_at_month_end", history_jobs.flags_at_month_end, history_jobs.FLAGS_AT_MONTH_END_SQL),
     ("latest_classifications", history_jobs.latest_classifications, history_jobs.LATEST_CLASSIFICATIONS_SQL),
     ("find_classification", history_jobs.find_classification, history_jobs.FIND_CLASSIFICATION_SQL),
     ("preview_alerts", history_jobs.preview_alerts, history_jobs.PREVIEW_ALERTS_SQL),
@@ -48,7 +49,7 @@ CASES = [
 ] + [
     (n, getattr(insight_jobs, n), getattr(insight_jobs, n.upper() + "_SQL"))
     for n in ["cause_infrastructure_report", "choose_thresholds", "evaluate_on_user_edits", "topic_term_association",
-              "compare_models_on_same_alerts"]
+              "compare_models_on_same_alerts", "calibrate_scores"]
 ] + [
     (n, getattr(discovery_jobs, n), getattr(discovery_jobs, n.upper() + "_SQL"))
     for n in ["similar_past_alerts", "correct_unknown_words"]
