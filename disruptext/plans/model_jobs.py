@@ -10,14 +10,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from disruptext.operators import corpus as C
 from disruptext.operators import metrics as M
 from disruptext.operators import models as MD
+from disruptext.operators.cross_validation import cross_validated_auc
 from disruptext.operators.documents import topic_flags
 from disruptext.operators.split import fold_column, hash_bucket
 from disruptext.session import data_tag, run_dir
@@ -123,39 +122,28 @@ CV_REG_PARAMS = [0.05, 0.2]
 CV_MAX_ITERS = [5, 10, 15]
 
 
-def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS, folds: int = 10,
-                            parallelism: int = 4) -> DataFrame:
+def cross_validate_logistic(spark: SparkSession, data_dir: str, topics: list[str] = TOPICS, folds: int = 10) -> DataFrame:
     """Ten-fold cross-validated AUC of a 12-point grid per topic; the best point is refit and saved.
 
-    Both hash widths are computed once as two feature columns, and the grid switches between
-    them, so no fold re-tokenises the text. Folds come from a hash of the id.
+    Both hash widths are computed once as two feature columns, and the models of all topics, folds and
+    grid points are fitted in the same passes over them. Folds come from a hash of the id.
     """
     corpus = dictionary_features(Tables(spark, data_dir), {f"f{nf}": nf for nf in CV_NUM_FEATURES})
     corpus = corpus.where(hash_bucket("id", 1234) < 75)
     corpus = corpus.withColumn("fold", fold_column("id", folds))
     data = MD.materialize(corpus, folder(spark, data_dir, "features", "cv"))
 
-    def search(topic: str) -> list[tuple]:
-        lr = MD.logistic()("f100", topic)
-        grid = [
-            {lr.featuresCol: f"f{nf}", lr.regParam: reg, lr.maxIter: it}
-            for nf in CV_NUM_FEATURES for reg in CV_REG_PARAMS for it in CV_MAX_ITERS
-        ]
-        ev = BinaryClassificationEvaluator(labelCol=topic, rawPredictionCol="rawPrediction", metricName="areaUnderROC",
-                                           numBins=0)
-        cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=folds,
-                            parallelism=parallelism, seed=1)
-        model = cv.fit(data.where(F.col(topic).isNotNull()))
-        best = model.bestModel
-        nf = int(best.getFeaturesCol()[1:])
+    aucs = cross_validated_auc(data, topics, [f"f{nf}" for nf in CV_NUM_FEATURES], CV_REG_PARAMS, CV_MAX_ITERS,
+                               MD.logistic()("f100", "label").getTol(), folds)
+    rows = [(topic, int(features[1:]), reg, it, auc) for (topic, features, reg, it), auc in aucs.items()]
+
+    def refit(topic: str) -> None:
+        _, nf, reg, it, _ = min((r for r in rows if r[0] == topic), key=lambda r: (-r[4], *r[1:4]))
+        best = MD.logistic(reg_param=reg, max_iter=it)(f"f{nf}", topic).fit(data)
         MD.save_model(MD.whole_chain(best, nf), models_root(spark, data_dir), topic, "cv_logistic")
-        return [(topic, int(pm[lr.featuresCol][1:]), float(pm[lr.regParam]), int(pm[lr.maxIter]), float(metric))
-                for pm, metric in zip(grid, model.avgMetrics)]
 
-    # Topics are independent searches; running them side by side keeps the executors busy
-    # while each small fit waits on job scheduling.
     with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
-        rows = [row for part in pool.map(search, topics) for row in part]
+        list(pool.map(refit, topics))
     data.unpersist()
     res = spark.createDataFrame(rows, "topic string, num_features int, reg_param double, max_iter int, mean_auc double")
     w = Window.partitionBy("topic").orderBy(F.desc("mean_auc"), "num_features", "reg_param", "max_iter")

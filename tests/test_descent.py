@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 
 from disruptext.operators import models as MD
-from disruptext.operators import perceptrons
+from disruptext.operators import cross_validation, perceptrons
 
 
 def labelled_rows(spark, n: int = 100):
@@ -27,3 +28,18 @@ def test_perceptrons_of_all_topics_share_each_pass(spark, monkeypatch):
         own = make("features", topic).fit(rows.coalesce(1))
         assert np.allclose(model.weights.toArray(), own.weights.toArray(), atol=1e-2)
         assert model.getMaxIter() == 6 and not model.isSet("initialWeights")
+
+
+def test_cross_validation_fits_all_points_in_shared_passes(spark, monkeypatch):
+    rows, passes = labelled_rows(spark, 200).selectExpr("*", "cast(id % 2 as int) as fold").cache(), []
+    summed = cross_validation.summed
+    monkeypatch.setattr(cross_validation, "summed", lambda blocks, points, f: passes.append(len(points)) or summed(blocks, points, f))
+    aucs = cross_validation.cross_validated_auc(rows, ["a", "b"], ["features"], [0.05, 0.2], [1, 5], 1e-3, 2)
+    assert len(aucs) == 8 and passes[1] == 8 and len(passes) < 15
+    evaluator = BinaryClassificationEvaluator(numBins=0)
+    for (topic, features, reg, stop), auc in aucs.items():
+        own = []
+        for k in (0, 1):
+            model = MD.logistic(reg_param=reg, max_iter=stop)(features, topic).fit(rows.where(f"fold != {k}"))
+            own.append(evaluator.setLabelCol(topic).evaluate(model.transform(rows.where(f"fold = {k}"))))
+        assert abs(auc - sum(own) / 2) < 2e-3
