@@ -22,17 +22,21 @@ def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible zero-length files under ``path``, from the file system listing."""
+    """Names of the visible zero-length files under ``path``, from the file system listing.
+
+    The folders' plain listing is taken, because a listing with locations also asks for the owner and
+    permissions of each file, which starts a process per file on a local file system.
+    """
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if st.getLen() == 0 and not name.startswith((".", "_")):
-            out.append(name)
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out, folders = [], [top]
+    while folders:
+        for st in fs.listStatus(folders.pop()):
+            if st.isDirectory():
+                folders.append(st.getPath())
+            elif st.getLen() == 0 and not (name := st.getPath().getName()).startswith((".", "_")):
+                out.append(name)
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from time import perf_counter
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -72,6 +73,15 @@ def test_text_documents_keep_every_character(spark, tmp_path):
     assert got == {"1.txt": "riga\r\nà capo\n", "2.txt": ""}
 
 
+def test_text_documents_list_many_files_at_once(spark, tmp_path):
+    (tmp_path / "inner").mkdir()
+    for i in range(2000):
+        (tmp_path / ("inner" if i % 2 else ".") / f"{i}.txt").touch()
+    start = perf_counter()
+    assert len(TF._empty_files(spark, str(tmp_path))) == 2000
+    assert perf_counter() - start < 10
+
+
 def test_lexicon_file_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, "tubi", "tubo"), (2, "rami", "ramo"), (3, "rami", "rame")], "ord long, form string, lemma string")
     path = str(tmp_path / "dict")
