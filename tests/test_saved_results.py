@@ -32,3 +32,12 @@ def test_approximate_counts_stay_within_their_bound(spark, sf001):
     total = sum(exact.values())
     assert all(term in found for term, n in exact.items() if n >= total / 1000)
     assert all(exact[term] >= total / 2000 and abs(n - exact[term]) <= total / 2000 for term, n in found.items())
+
+
+def test_topic_corpora_take_less_room_than_their_texts(spark, tmp_path):
+    """Every topic repeats the text of a document."""
+    frame = spark.range(200).selectExpr("id", "'guasto' as topic", "repeat('acqua strada ', 500) as text", "true as label")
+    write_topic_corpora(frame, f"{tmp_path}/corpora")
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 200 * 6500 / 5
+    back = read_topic_corpora(spark, f"{tmp_path}/corpora")
+    assert back.exceptAll(frame.select(back.columns)).count() == 0 and back.count() == 200
