@@ -22,6 +22,7 @@ from disruptext.functions.text import (
 )
 from disruptext.operators.documents import (
     chunk_texts,
+    piece_tokens,
     to_long,
     token_documents,
     topic_flags,
@@ -131,8 +132,8 @@ def lemma_texts(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemm
     return drop_empty_documents(docs)
 
 
-def _of_known_alerts(chunks: DataFrame, alerts: DataFrame) -> DataFrame:
-    return chunks.select("alert_id", "text").join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
+def _of_known_alerts(chunks: DataFrame, alerts: DataFrame, column: str = "text") -> DataFrame:
+    return chunks.select("alert_id", column).join(alerts.select("alert_id").distinct(), "alert_id", "left_semi")
 
 
 def lemma_chunks(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
@@ -145,6 +146,12 @@ def lemma_chunks(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lem
     return _of_known_alerts(chunk_texts(alerts, entries, lambda c: letters_only(normalize_text(c)), steps), alerts)
 
 
+def lemma_tokens(alerts: DataFrame, entries: DataFrame, stop_words: Lexicon, lemmas: Lexicon) -> DataFrame:
+    """alert_id, term: every token of the lemma corpus in no order, to count them. Unknown alerts are left out."""
+    steps = [(stop_words, REMOVE), (lemmas, REPLACE)]
+    return _of_known_alerts(piece_tokens(alerts, entries, lambda c: letters_only(normalize_text(c)), steps), alerts, "term")
+
+
 def dictionary_chunks(alerts: DataFrame, entries: DataFrame, dictionary: Lexicon) -> DataFrame:
     """alert_id, text: the dictionary corpus in pieces of bounded size, to count or hash its tokens."""
     return _of_known_alerts(chunk_texts(alerts, entries, lambda c: normalize_text(c), [(dictionary, LOOKUP)]), alerts)

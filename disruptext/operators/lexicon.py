@@ -22,7 +22,12 @@ def term_frequencies(texts: DataFrame, text: str = "text") -> DataFrame:
     The count is partially aggregated in every task before the shuffle, so very frequent terms
     cost no more than rare ones.
     """
-    return texts.select(F.explode(split_words(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return count_terms(texts.select(F.explode(split_words(text)).alias("term")))
+
+
+def count_terms(tokens: DataFrame) -> DataFrame:
+    """term, n from one row per token."""
+    return tokens.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stem_frequencies(texts: DataFrame, text: str = "text", suffixes: list[str] = STEM_SUFFIXES,

@@ -14,8 +14,8 @@ from disruptext.sources.lexicon import write_lexicon
 from disruptext.sources.tables import Tables
 
 
-def _lemma_chunks(t: Tables) -> DataFrame:
-    return C.lemma_chunks(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
+def _lemma_tokens(t: Tables) -> DataFrame:
+    return C.lemma_tokens(t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs))
 
 
 def expand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ EXPAND_VOCABULARY_SQL = _expand_sql("SELECT rank, term FROM vocabulary")
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every lemma across the lemma corpus, once per alert."""
-    return L.term_frequencies(_lemma_chunks(Tables(spark, data_dir)))
+    return L.count_terms(_lemma_tokens(Tables(spark, data_dir)))
 
 
 TERM_FREQUENCIES_SQL = f"""
@@ -72,7 +72,7 @@ FROM s GROUP BY 1
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 245, min_count: int = 1) -> DataFrame:
     """The most frequent corpus lemmas as a ranked vocabulary of fixed size."""
-    return L.top_terms(L.term_frequencies(_lemma_chunks(Tables(spark, data_dir))), k, min_count)
+    return L.top_terms(L.count_terms(_lemma_tokens(Tables(spark, data_dir))), k, min_count)
 
 
 TOP_TERMS_SQL = f"""
@@ -84,10 +84,10 @@ FROM ({TERM_FREQUENCIES_SQL}) WHERE n >= 1 ORDER BY n DESC, term LIMIT 245
 def training_split_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expanded dictionary built from training-split documents only."""
     t = Tables(spark, data_dir)
-    train = _lemma_chunks(t).where(hash_bucket("alert_id", 1234) < 75)
+    train = _lemma_tokens(t).where(hash_bucket("alert_id", 1234) < 75)
     shared_root(spark)
     # the expansion reads the ranked terms several times
-    ranked = L.top_terms(L.term_frequencies(train), 245, 1).checkpoint()
+    ranked = L.top_terms(L.count_terms(train), 245, 1).checkpoint()
     return L.expand_dictionary(ranked, t.lemma_pairs)
 
 
@@ -118,4 +118,4 @@ FROM tok, forms
 
 def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent lemmas of the lemma corpus with counts within T/2000, from mergeable summaries."""
-    return L.heavy_hitters(_lemma_chunks(Tables(spark, data_dir)), support=1e-3, error=5e-4)
+    return L.heavy_hitters(_lemma_tokens(Tables(spark, data_dir)), "term", support=1e-3, error=5e-4)

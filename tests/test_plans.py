@@ -56,3 +56,15 @@ def test_features_of_pieces_equal_those_of_the_text(spark, folder):
     a = {r[0]: r[1] for r in counted.select("alert_id", vector_to_array("features")).collect()}
     b = {r[0]: r[1] for r in hashed.select("alert_id", vector_to_array("features")).collect()}
     assert a == b and len(a) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counted_tokens_are_those_of_the_texts(spark, folder):
+    t = Tables(spark, os.path.join(data_root(), folder))
+    source = t.alerts, t.alert_entries, C.stop_lexicon(t.stop_words), C.lemma_lexicon(t.lemma_pairs)
+    tokens = C.lemma_tokens(*source)
+    of_texts = C.lemma_texts(*source).selectExpr("alert_id", "explode(split(text, ' ')) as term")
+    counts, expected = ({tuple(r) for r in x.groupBy("alert_id", "term").count().collect()} for x in (tokens, of_texts))
+    assert counts == expected and counts
+    # nothing is sorted or put together again
+    assert "sort_array" not in tokens._jdf.queryExecution().optimizedPlan().toString()
