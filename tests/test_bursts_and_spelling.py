@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from disruptext.operators.bursts import burst_days, burst_periods
+from disruptext.operators import search
 from disruptext.operators.search import best_matches, bm25_index
 from disruptext.operators.spelling import one_edit_away
 
@@ -73,3 +74,14 @@ def test_common_terms_are_skipped_without_changing_the_result(spark, k):
         scores = sorted((-round(s, 6), d) for d in range(at) if (s := sum(weights.get((d, t), 0) for t in terms)) > 0)
         expected |= {(q, p, d, -s) for p, (s, d) in enumerate(scores[:k], 1)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_search_moves_only_the_best_matches(spark, monkeypatch):
+    """All queries share a term with all documents, whose pairs never become rows, however the work is dealt."""
+    monkeypatch.setattr(search, "SHARD_ROWS", 10)
+    monkeypatch.setattr(search, "BLOCK_ROWS", 20)
+    index = spark.range(300).selectExpr("id as doc", "'di' as term", "1D + id % 7 as weight", "id as at")
+    found = best_matches(spark.range(50).selectExpr("id", "'di' as term", "id + 200 as at"), index, 2)
+    assert {tuple(r) for r in found.collect()} == {(q, p, 7 * p - 1, 7.0) for q in range(50) for p in (1, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan
