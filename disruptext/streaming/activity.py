@@ -1,9 +1,10 @@
 """Daily counts of alert updates per topic, kept current while entries arrive, late ones included.
 
-Each micro-batch adds its entries to a log partitioned by day, then counts the days it touched again
-from the log. A late entry therefore changes its own day, and copies of an entry count once
-however far apart they arrive. Every write replaces only the partitions of its own batch, so a batch
-that runs again after a stop leaves the same rows.
+Each micro-batch adds its entries to a log partitioned by month, then counts the days it touched again
+from the log. A batch may touch hundreds of days, and a folder for each would take longer to write than
+the entries. A late entry changes its own day, and copies of an entry count once however far apart they
+arrive. Every write replaces only the partitions of its own batch, so a batch that runs again after a stop
+leaves the same rows.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from disruptext.topics import TOPICS
 ACTIVITY_STREAM_SCHEMA = "entry_id long, alert_id long, created_at timestamp_ntz"
 
 
-def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _replace_batch(df: DataFrame, path: str, batch_id: int, *extra: str) -> None:
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *extra).parquet(path)
 
 
 def daily_activity(entries: DataFrame, flags: DataFrame) -> DataFrame:
@@ -44,10 +45,12 @@ def update_activity(spark: SparkSession, batch: DataFrame, batch_id: int, alerts
     days = [r["day"] for r in dated.select("day").distinct().collect()]
     if not days:
         return
-    _replace_batch(dated.repartition("day", F.pmod(F.xxhash64("entry_id"), F.lit(8))), f"{state}/entries", batch_id)
-    log = spark.read.parquet(f"{state}/entries").where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+    monthly = dated.withColumn("month", F.trunc("day", "month")).repartition("month", F.pmod(F.xxhash64("entry_id"), F.lit(8)))
+    _replace_batch(monthly, f"{state}/entries", batch_id, "month")
+    months = list({day.replace(day=1) for day in days})
+    log = spark.read.parquet(f"{state}/entries").where(F.col("month").isin(months) & F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
     flags = topic_flags(alerts.select("alert_id").distinct(), categories, infrastructures)
-    _replace_batch(daily_activity(log, flags).repartition("day"), f"{state}/counts", batch_id)
+    _replace_batch(daily_activity(log, flags), f"{state}/counts", batch_id)
 
 
 def start_activity_stream(entries: DataFrame, alerts: DataFrame, categories: DataFrame, infrastructures: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from disruptext.streaming.activity import current_activity, update_activity
 
@@ -23,3 +23,15 @@ def test_late_and_repeated_entries_count_once_on_their_own_day(spark, tmp_path):
             # the last batch runs twice, as after a stop
             update_activity(spark, frame, min(number, len(batches) - 1), alerts, causes, networks, f"{tmp_path}/{name}")
         assert {tuple(r) for r in current_activity(spark, f"{tmp_path}/{name}").collect()} == expected
+
+
+def test_a_batch_over_many_days_writes_few_files(spark, tmp_path):
+    # Made-up entries: one a day for sixty days.
+    rows = [(i, 1, datetime(2017, 5, 1) + timedelta(days=i)) for i in range(60)]
+    entries = spark.createDataFrame(rows, "entry_id long, alert_id long, created_at timestamp_ntz")
+    alerts = spark.createDataFrame([(1,)], "alert_id long")
+    causes = spark.createDataFrame([(1, 101)], "alert_id long, category_id long")
+    networks = spark.createDataFrame([], "alert_id long, infrastructure_id long")
+    update_activity(spark, entries, 0, alerts, causes, networks, str(tmp_path))
+    assert current_activity(spark, str(tmp_path)).count() == 60
+    assert len(list(tmp_path.rglob("*.parquet"))) < 60
